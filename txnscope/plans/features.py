@@ -50,9 +50,13 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled derived rows with the chronological ``split`` column."""
-    df = derived(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return splitting.chronological_split(df)
+    """Labelled derived rows with the chronological ``split`` column, written once as a stage table.
+
+    The split needs a count and a ranking pass, and its consumers fit several
+    encoders, so the derived rows are materialized instead of recomputed.
+    """
+    df = write_stage(derived(spark, data_dir).where(F.col(LABEL).isNotNull()), new_output_path(spark, "labelled"))
+    return write_stage(splitting.chronological_split(df), new_output_path(spark, "split"))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
