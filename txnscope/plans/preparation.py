@@ -175,3 +175,34 @@ __all__ = [
     "type_anomalies",
     "TRANSACTION_ID",
 ]
+
+
+def prepared_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from txnscope.operators.imputation import impute
+    from txnscope.plans.inputs import prepared
+
+    base = write_stage(prepared(spark, data_dir), new_output_path(spark, "prepared"))
+    return write_stage(impute(base), new_output_path(spark, "prepared_imputed"))
+
+
+def prepare_transactions_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared payments with missing numeric and category inputs filled by forests; written, nulls reported."""
+    from txnscope.operators.profiling import total_missing
+    from txnscope.schema import CATEGORY_COLUMNS
+
+    out = prepared_imputed(spark, data_dir)
+    left = total_missing(out.select(*NUMERIC_INPUTS, *CATEGORY_COLUMNS)).first()
+    log.info("null cells left in imputed inputs: %s", left["missing_cells"])
+    return out
+
+
+def impute_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven numeric inputs per payment with nulls filled by forest regressions."""
+    return prepared_imputed(spark, data_dir).select(TRANSACTION_ID, *NUMERIC_INPUTS)
+
+
+def impute_category_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five category inputs per payment with nulls filled by forest classifiers."""
+    from txnscope.schema import CATEGORY_COLUMNS
+
+    return prepared_imputed(spark, data_dir).select(TRANSACTION_ID, *CATEGORY_COLUMNS)
