@@ -2,7 +2,8 @@
 
 An ``ORDER BY`` window with no ``PARTITION BY`` sends every row to one task.
 Here the rows are range-partitioned on the order key (Spark samples the
-boundaries), running sums are taken within each range, and each range adds
+boundaries), running sums are taken within each range and checkpointed (so
+every later use sees the same ranges), and each range adds
 the totals of the ranges before it, taken from a summary with one row per
 range (its size is bounded by the number of ranges, so it is broadcast). The
 boundaries only affect balance; the result is exact.
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from txnscope.sources.sinks import output_root
+
 DEFAULT_RANGES = 64
 
 
@@ -40,6 +43,10 @@ def prefix_sums(
     parted = parted.withColumn("_range", F.spark_partition_id())
     w = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = parted.withColumns({f"_run_{k}": F.sum(f"_w_{k}").over(w) for k in names})
+    # The range boundaries are sampled when the shuffle runs; the totals and the
+    # running sums must see the same ranges, so both read one reliable checkpoint.
+    output_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     totals = local.groupBy("_range").agg(*[F.sum(f"_w_{k}").alias(f"_tot_{k}") for k in names])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: a bounded table, safe to order in one task and broadcast.
