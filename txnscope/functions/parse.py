@@ -25,31 +25,47 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def with_parsed_timestamp(df, src: str, dst: str):
+    """Parse column ``src`` into ``dst`` (see ``parse_iso_timestamp``), stripping the text once.
+
+    The normalized text is its own projection; the optimizer keeps a non-cheap
+    expression that is referenced several times in its own projection instead
+    of inlining it into each use, so the white-space regex runs once per row.
+    """
+    tmp = f"_{dst}_text"
+    staged = df.withColumn(tmp, F.upper(strip_ws(src)))
+    return staged.withColumn(dst, _parse_upper(F.col(tmp))).drop(tmp)
+
+
 def parse_iso_timestamp(c: Column | str) -> Column:
     """Parse text into a UTC instant, or null when it is not a valid ISO 8601 date-time.
 
     Case and surrounding white space are ignored; without a zone the time is UTC,
     a date alone is midnight, and an offset is subtracted. Impossible calendar
     dates (such as 30 February) give null. Microseconds are kept exactly.
+
+    One full-pattern match validates the text; the fields then sit at fixed
+    positions, so they are read with ``substr`` instead of one regex per field.
     """
     c = F.col(c) if isinstance(c, str) else c
-    s = F.upper(strip_ws(c))
-    p = ISO_TIMESTAMP_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, p, i)
-
-    def num(i: int, default: str = "0") -> Column:
-        v = part(i)
-        return F.when(v == "", F.lit(default)).otherwise(v).try_cast("int")
-
-    frac = part(7)
-    seconds = F.concat(F.when(part(6) == "", F.lit("0")).otherwise(part(6)), frac).try_cast("decimal(8,6)")
-    local = F.try_make_timestamp(num(1), num(2), num(3), num(4), num(5), seconds, F.lit("UTC"))
-    sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(part(9) != "", sign * (num(10) * 60 + num(11))).otherwise(F.lit(0))
+    return _parse_upper(F.upper(strip_ws(c)))
+
+
+def _parse_upper(s: Column) -> Column:
+    def field(start: int, length: int) -> Column:
+        v = F.substring(s, start, length)
+        return F.when(v == "", F.lit("0")).otherwise(v).try_cast("int")
+
+    frac = F.regexp_extract(s, r"^.{19}(\.\d{1,6})", 1)
+    seconds = F.concat(F.when(F.substring(s, 18, 2) == "", F.lit("0")).otherwise(F.substring(s, 18, 2)), frac).try_cast("decimal(8,6)")
+    local = F.try_make_timestamp(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), seconds, F.lit("UTC"))
+    zone = F.regexp_extract(s, r"([+-]\d{2}:\d{2})$", 1)
+    has_zone = (F.length(s) > 19) & (zone != "")
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    offset_minutes = F.when(has_zone, sign * minutes).otherwise(F.lit(0))
     utc = F.timestamp_micros(F.unix_micros(local) - offset_minutes.cast("long") * _MICROS_PER_MINUTE)
-    return F.when(s.rlike(p), utc).cast("timestamp")
+    return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), utc).cast("timestamp")
 
 
 def parse_plain_decimal(c: Column | str) -> Column:

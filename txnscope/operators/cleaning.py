@@ -37,7 +37,10 @@ def normalize_text_fields(df: DataFrame, exclude: tuple[str, ...] = (BATCH_FILE,
     Idempotent; null stays null. One projection, no shuffle.
     """
     cols = set(text_columns(df, exclude))
-    return df.select(*[nullify_sentinels(normalize_text(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+    # Normalize in one projection and null sentinels in the next, so each
+    # column's white-space regex runs once per row rather than once per use.
+    staged = df.select(*[normalize_text(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return staged.select(*[nullify_sentinels(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def corrections_map(corrections: DataFrame) -> dict[str, dict[str, str]]:
@@ -124,8 +127,21 @@ def dedupe_first(clean: DataFrame, key: str = TRANSACTION_ID, with_copies: bool
 
 
 def prepare(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
-    """Validated, normalized, deduplicated: one row per transaction id."""
-    return dedupe_first(clean_transactions(raw, fixes))
+    """Validated, normalized, deduplicated: one row per transaction id.
+
+    Validity feeds the grouped ``min_by`` ordering (invalid rows have a null
+    ordering and are skipped) instead of a filter: a filter on the parsed time
+    would be pushed below the parsing projection and parse every row twice.
+    """
+    typed = normalize_and_type(raw, fixes)
+    cols = typed.columns
+    valid = F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull()
+    payload = F.struct(*[F.col(c) for c in cols])
+    out = typed.groupBy(TRANSACTION_ID).agg(
+        F.min_by(payload, F.when(valid, landing_order())).alias("_first"),
+        F.count_if(valid).alias("_valid"),
+    )
+    return out.where(F.col("_valid") > 0).select(*[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def dedupe_report(clean: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from txnscope.functions.parse import parse_bool, parse_iso_timestamp, parse_plain_decimal
+from txnscope.functions.parse import parse_bool, parse_plain_decimal, with_parsed_timestamp
 from txnscope.functions.text import strip_ws
 from txnscope.schema import BATCH_FILE, CSV_NULL_TOKENS, FLAG_COLUMNS, LINE_NO, RECEIVED_AT, TEXT_NUMERIC_COLUMNS, TIMESTAMP
 
@@ -66,9 +66,10 @@ def typed_transactions(df: DataFrame) -> DataFrame:
     for name in FLAG_COLUMNS:
         if name in df.columns:
             casts[name] = parse_bool(name)
+    out = df.withColumns(casts)
     if TIMESTAMP in df.columns:
-        casts[TIMESTAMP] = parse_iso_timestamp(TIMESTAMP)
-    return df.withColumns(casts)
+        out = with_parsed_timestamp(out, TIMESTAMP, TIMESTAMP)
+    return out
 
 
 def read_dictionary(dictionary: DataFrame) -> DataFrame:
