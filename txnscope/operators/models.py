@@ -66,16 +66,13 @@ def add_weights(df: DataFrame, mode: str | None, counts: dict[int, int]) -> Data
     return df.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0))))
 
 
+SCALED_PREFIX = "_z_"
+
+
 def scaler_statement(params: dict[str, tuple[float, float]], features: list[str]) -> str:
-    parts = []
-    for c in features:
-        if c in params:
-            m, s = params[c]
-            parts.append(f"(`{c}` - {m!r}) / {s!r} AS `{c}`")
-        else:
-            parts.append(f"`{c}`")
-    keep = f"`{TRANSACTION_ID}`, `{LABEL}`, `{WEIGHT}`"
-    return f"SELECT {keep}, {', '.join(parts)} FROM __THIS__"
+    """Standardized copies ``_z_<feature>`` of the features; every input column is kept."""
+    parts = [f"(`{c}` - {params[c][0]!r}) / {params[c][1]!r} AS `{SCALED_PREFIX}{c}`" for c in features]
+    return f"SELECT *, {', '.join(parts)} FROM __THIS__"
 
 
 def fit_population_scaler(train: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
@@ -89,9 +86,11 @@ def fit_population_scaler(train: DataFrame, features: list[str]) -> dict[str, tu
 
 def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pipeline:
     stages = []
+    inputs = features
     if cand.kind == "logistic":
         stages.append(SQLTransformer(statement=scaler_statement(fit_population_scaler(train, features), features)))
-    stages.append(VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"))
+        inputs = [f"{SCALED_PREFIX}{c}" for c in features]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     weight = {"weightCol": WEIGHT}
     if cand.kind == "logistic":
         total_w = train.agg(F.sum(WEIGHT)).first()[0]
@@ -102,12 +101,12 @@ def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pi
     elif cand.kind == "forest":
         clf = RandomForestClassifier(
             labelCol=LABEL, numTrees=cand.trees, maxDepth=cand.depth or MAX_DEPTH, featureSubsetStrategy="sqrt",
-            seed=SEED, maxBins=64, **weight,
+            seed=SEED, maxBins=64, maxMemoryInMB=1024, **weight,
         )
     elif cand.kind == "gbt":
         clf = GBTClassifier(
             labelCol=LABEL, maxIter=cand.trees, maxDepth=cand.depth or MAX_DEPTH, stepSize=cand.rate, lossType="logistic",
-            seed=SEED, maxBins=64, cacheNodeIds=True, checkpointInterval=10, **weight,
+            seed=SEED, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10, **weight,
         )
     else:
         raise ValueError(cand.kind)

@@ -10,9 +10,9 @@ from txnscope.operators import features as feat
 from txnscope.operators.feature_table import apply_feature_spec, fit_feature_spec
 from txnscope.operators.ranking import global_position
 from txnscope.operators.windows import trailing_features
-from txnscope.plans.inputs import prepared
+from txnscope.plans.inputs import fingerprint, prepared
 from txnscope.schema import CATEGORY_COLUMNS, CUSTOMER_ID, DERIVED_NUMERIC_FEATURES, LABEL, NUMERIC_INPUTS, TIMESTAMP, TIME_FEATURES, TRANSACTION_ID, WINDOW_FEATURES
-from txnscope.sources.sinks import new_output_path, write_stage
+from txnscope.sources.sinks import new_output_path, reuse_or_write, write_stage
 
 
 def time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,11 @@ def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The split needs a count and a ranking pass, and its consumers fit several
     encoders, so the derived rows are materialized instead of recomputed.
     """
-    df = write_stage(derived(spark, data_dir).where(F.col(LABEL).isNotNull()), new_output_path(spark, "labelled"))
-    return write_stage(splitting.chronological_split(df), new_output_path(spark, "split"))
+    def build() -> DataFrame:
+        df = write_stage(derived(spark, data_dir).where(F.col(LABEL).isNotNull()), new_output_path(spark, "labelled"))
+        return splitting.chronological_split(df)
+
+    return reuse_or_write(spark, "split", fingerprint(spark, data_dir), build)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

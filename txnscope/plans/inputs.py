@@ -32,3 +32,10 @@ def fixes(spark: SparkSession, data_dir: str) -> dict[str, dict[str, str]]:
 def prepared(spark: SparkSession, data_dir: str, table: str = RAW) -> DataFrame:
     """Prepared (validated, normalized, deduplicated) rows of a landed table."""
     return prepare(load_table(spark, data_dir, table), fixes(spark, data_dir))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = (RAW, CORRECTIONS)) -> str:
+    """Identity of the input files a derived table depends on."""
+    from txnscope.sources.sinks import input_fingerprint
+
+    return input_fingerprint(spark, [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables])

@@ -9,7 +9,7 @@ and any scaling on the training split, then fit the candidates.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
@@ -26,9 +26,9 @@ from txnscope.operators.ranking import global_position
 from txnscope.operators.schema_checks import align_status, require_columns
 from txnscope.operators.splitting import exact_sample, seeded_hash
 from txnscope.plans.features import labelled_split
-from txnscope.plans.inputs import dictionary, fixes, inbox_payments, raw_payments
+from txnscope.plans.inputs import dictionary, fingerprint, fixes, inbox_payments, raw_payments
 from txnscope.schema import CATEGORY_COLUMNS, CUSTOMER_ID, DEVICE_ID, IP_ADDRESS, LABEL, TIMESTAMP, TRANSACTION_ID
-from txnscope.sources.sinks import new_output_path, output_root, write_report, write_stage
+from txnscope.sources.sinks import new_output_path, output_root, reuse_or_write, write_report, write_stage
 from txnscope.sources.tables import expected_names
 
 log = logging.getLogger(__name__)
@@ -48,9 +48,13 @@ class TrainingContext:
 def training_context(spark: SparkSession, data_dir: str) -> TrainingContext:
     """Split labelled feature rows by time, fit the feature spec on train and write the table."""
     split = labelled_split(spark, data_dir)
-    train = split.where(F.col("split") == "train")
-    spec = fit_feature_spec(train)
-    table = write_stage(apply_feature_spec(split, spec), new_output_path(spark, "training_table"))
+    key = fingerprint(spark, data_dir)
+    spec_rows = reuse_or_write(
+        spark, "feature_spec", key,
+        lambda: spark.createDataFrame([(fit_feature_spec(split.where(F.col("split") == "train")).to_json(),)], "spec string"),
+    )
+    spec = FeatureSpec.from_json(spec_rows.first()["spec"])
+    table = reuse_or_write(spark, "training_table", key, lambda: apply_feature_spec(split, spec))
     counts = {int(r[0]): int(r[1]) for r in table.where(F.col("split") == "train").groupBy(LABEL).count().collect()}
     return TrainingContext(table, spec, counts)
 
@@ -109,9 +113,14 @@ def leaderboard(spark: SparkSession, ctx: TrainingContext) -> DataFrame:
     return board
 
 
+def shared_leaderboard(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> DataFrame:
+    """The leaderboard for these inputs, computed once and read back by later jobs."""
+    return reuse_or_write(spark, "leaderboard", fingerprint(spark, data_dir), lambda: leaderboard(spark, ctx))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five candidates fitted on the comparison sample, with validation ROC AUC, PR AUC and F1."""
-    return leaderboard(spark, training_context(spark, data_dir))
+    return shared_leaderboard(spark, data_dir, training_context(spark, data_dir))
 
 
 def best_of(board: DataFrame) -> DataFrame:
@@ -135,16 +144,20 @@ def tune(spark: SparkSession, ctx: TrainingContext, winner: str) -> tuple[DataFr
     base = models.candidate(winner)
     grid = models.search_grid(base)
     folded = write_stage(stratified_folds(ctx.rows("train")), new_output_path(spark, "folds"))
+    def fold_ap(cand: models.Candidate, k: int):
+        model = models.fit(cand, folded.where(F.col("_fold") != k), ctx.spec, ctx.counts)
+        scored = models.probability(model, folded.where(F.col("_fold") == k), (TRANSACTION_ID, LABEL))
+        return metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()["average_precision"]
+
+    # Folds of one setting are independent fits; submitting them together keeps the cluster busy.
+    from concurrent.futures import ThreadPoolExecutor
+
     trials = []
-    for cand in grid:
-        aps = []
-        if len(grid) > 1:
-            for k in range(FOLDS):
-                model = models.fit(cand, folded.where(F.col("_fold") != k), ctx.spec, ctx.counts)
-                scored = models.probability(model, folded.where(F.col("_fold") == k), (TRANSACTION_ID, LABEL))
-                aps.append(metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()["average_precision"])
-        mean_ap = sum(a for a in aps if a is not None) / len(aps) if aps else None
-        trials.append((cand, mean_ap))
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        for cand in grid:
+            aps = list(pool.map(lambda k: fold_ap(cand, k), range(FOLDS))) if len(grid) > 1 else []
+            mean_ap = sum(a for a in aps if a is not None) / len(aps) if aps else None
+            trials.append((cand, mean_ap))
     def rank(t):
         cand, ap = t
         return (-(ap if ap is not None else -1.0), cand.trees, cand.depth if cand.depth is not None else models.MAX_DEPTH + 1)
@@ -164,15 +177,31 @@ def tune(spark: SparkSession, ctx: TrainingContext, winner: str) -> tuple[DataFr
     return out, chosen
 
 
-def model_path(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/models/fraud_model"
+def shared_tuning(spark: SparkSession, data_dir: str, ctx: TrainingContext, winner: str) -> tuple[DataFrame, models.Candidate]:
+    """The tuning trials for these inputs and winner, computed once; returns them and the chosen setting."""
+    trials = reuse_or_write(spark, f"tuning-{winner}", fingerprint(spark, data_dir), lambda: tune(spark, ctx, winner)[0])
+    row = trials.where("chosen").first()
+    base = models.candidate(winner)
+    chosen = replace(
+        base,
+        trees=row["trees"] if row["trees"] is not None else base.trees,
+        depth=row["depth"] if base.kind != "logistic" else base.depth,
+        rate=row["rate"] if row["rate"] is not None else base.rate,
+        c=row["c"] if row["c"] is not None else base.c,
+    )
+    return trials, chosen
+
+
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on these inputs is saved."""
+    return f"{output_root(spark)}/models/fraud_model-{fingerprint(spark, data_dir)}"
 
 
 def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the leaderboard winner, refit it on all training rows and save it with its encoders."""
     ctx = training_context(spark, data_dir)
-    winner = best_of(leaderboard(spark, ctx)).first()["model"]
-    trials, chosen = tune(spark, ctx, winner)
+    winner = best_of(shared_leaderboard(spark, data_dir, ctx)).first()["model"]
+    trials, chosen = shared_tuning(spark, data_dir, ctx, winner)
     model = models.fit(chosen, ctx.rows("train"), ctx.spec, ctx.counts)
     models.save(spark, model, ctx.spec, new_output_path(spark, "models/tuned"))
     return trials
@@ -187,21 +216,21 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     gbt = model.stages[-1]
     assert isinstance(gbt, GBTClassificationModel)
     assembled = VectorAssembler(inputCols=ctx.spec.features, outputCol="features", handleInvalid="keep").transform(
-        train.withColumn(LABEL, F.col(LABEL).cast("double"))
+        train.withColumn(LABEL, F.col(LABEL).cast("double")).withColumn(models.WEIGHT, F.lit(1.0))
     )
     # MLlib reports twice the logistic loss of its {-1, 1} margin; halve it.
-    losses = gbt.evaluateEachIteration(assembled, "logistic")
+    losses = gbt.evaluateEachIteration(assembled)
     return spark.createDataFrame([(i + 1, float(v) / 2) for i, v in enumerate(losses)], "round int, loss double")
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, select, tune, refit, save, and report the saved model on the test split."""
     ctx = training_context(spark, data_dir)
-    board = leaderboard(spark, ctx)
+    board = shared_leaderboard(spark, data_dir, ctx)
     winner = best_of(board).first()["model"]
-    _, chosen = tune(spark, ctx, winner)
+    _, chosen = shared_tuning(spark, data_dir, ctx, winner)
     model = models.fit(chosen, ctx.rows("train"), ctx.spec, ctx.counts)
-    path = model_path(spark)
+    path = model_path(spark, data_dir)
     models.save(spark, model, ctx.spec, path)
     saved, spec = models.load(spark, path)
     test = models.probability(saved, ctx.rows("test"), (TRANSACTION_ID, LABEL))
@@ -239,7 +268,7 @@ def score_batch(
 
 def ensure_model(spark: SparkSession, data_dir: str) -> str:
     """The saved model's path, training and saving one first when none exists yet."""
-    path = model_path(spark)
+    path = model_path(spark, data_dir)
     try:
         models.load(spark, path)
     except FileNotFoundError:

@@ -60,3 +60,30 @@ def write_text(df: DataFrame, column: str, path: str) -> str:
     """Write one text column of a small, ordered report as a single text file."""
     df.select(column).coalesce(1).write.mode("overwrite").text(path)
     return path
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files behind ``paths`` (Parquet rewrites produce new file names)."""
+    import hashlib
+
+    files = []
+    for p in paths:
+        files.extend(sorted(spark.read.parquet(p).inputFiles()))
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+
+
+def reuse_or_write(spark: SparkSession, name: str, fingerprint: str, build) -> DataFrame:
+    """Read the stage table ``name`` written earlier for the same inputs, or build and write it.
+
+    Jobs that share an expensive intermediate (the time split, the training
+    table, the leaderboard) read one written copy instead of recomputing it.
+    """
+    from pyspark.errors import AnalysisException
+
+    path = f"{output_root(spark)}/shared/{name}-{fingerprint}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
