@@ -158,7 +158,8 @@ def tag_all_rejections(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> Data
     copies of a kept line are duplicates too, so exactly one row per id is kept.
     """
     tagged = tag_rejections(raw, fixes)
-    w = Window.partitionBy(TRANSACTION_ID).orderBy(*LANDING_ORDER)
+    # Ranked among the valid rows of the id only.
+    w = Window.partitionBy(TRANSACTION_ID, F.col("reject_reason").isNull()).orderBy(*LANDING_ORDER)
     rank = F.when(F.col("reject_reason").isNull(), F.row_number().over(w))
     return tagged.withColumn(
         "reject_reason", F.when(rank > 1, F.lit(DUPLICATE)).otherwise(F.col("reject_reason"))
@@ -192,16 +193,15 @@ def ingestion_audit(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFra
 
 def rejected_rows(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
     """Quarantine: every landed row preparation rejects, with landed id and time text."""
-    keep = raw.select(
-        F.col(TRANSACTION_ID).alias("_landed_id"), F.col(TIMESTAMP).alias("_landed_ts"), *raw.columns
-    )
+    # The landed text rides in a struct, which text normalization leaves alone.
+    keep = raw.select(F.struct(F.col(TRANSACTION_ID).alias("id"), F.col(TIMESTAMP).alias("ts")).alias("_landed"), *raw.columns)
     tagged = tag_all_rejections(keep, fixes)
     return tagged.where(F.col("reject_reason").isNotNull()).select(
         BATCH_FILE,
         "line_no",
         "received_at",
-        F.col("_landed_id").alias(TRANSACTION_ID),
-        F.col("_landed_ts").alias(TIMESTAMP),
+        F.col("_landed.id").alias(TRANSACTION_ID),
+        F.col("_landed.ts").alias(TIMESTAMP),
         F.col("reject_reason").alias("reason"),
     )
 
