@@ -110,38 +110,31 @@ def landing_order() -> Column:
 def dedupe_first(clean: DataFrame, key: str = TRANSACTION_ID, with_copies: bool = False) -> DataFrame:
     """Keep the first landed row of each key (by received_at, batch_file, line_no).
 
-    Written as a grouped ``min_by`` rather than a ranking window, so copies
-    collapse in the map-side partial aggregate and a heavily repeated key never
-    gathers its rows in one task.
+    One shuffle on the key and a ranking window. (A grouped ``min_by`` over the
+    whole row would combine copies map-side, but it plans as a sort-based
+    aggregate without code generation and was four times slower; ids repeat
+    rarely, so the map-side saving is small.)
     """
-    cols = clean.columns
-    payload = F.struct(*[F.col(c) for c in cols])
-    aggs = [F.min_by(payload, landing_order()).alias("_first")]
+    w = Window.partitionBy(key).orderBy(*LANDING_ORDER)
+    ranked = clean.withColumn("_rn", F.row_number().over(w))
     if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = clean.groupBy(key).agg(*aggs)
-    sel = [F.col(f"_first.{c}").alias(c) for c in cols]
-    if with_copies:
-        sel.append(F.col("copies"))
-    return out.select(*sel)
+        ranked = ranked.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def prepare(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
     """Validated, normalized, deduplicated: one row per transaction id.
 
-    Validity feeds the grouped ``min_by`` ordering (invalid rows have a null
-    ordering and are skipped) instead of a filter: a filter on the parsed time
-    would be pushed below the parsing projection and parse every row twice.
+    Validity is the first ordering key of the ranking window instead of a
+    filter before it: a filter on the parsed time would be pushed below the
+    parsing projection and parse every row twice. The filter above the window
+    stays there.
     """
     typed = normalize_and_type(raw, fixes)
-    cols = typed.columns
     valid = F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull()
-    payload = F.struct(*[F.col(c) for c in cols])
-    out = typed.groupBy(TRANSACTION_ID).agg(
-        F.min_by(payload, F.when(valid, landing_order())).alias("_first"),
-        F.count_if(valid).alias("_valid"),
-    )
-    return out.where(F.col("_valid") > 0).select(*[F.col(f"_first.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(TRANSACTION_ID).orderBy(valid.desc(), *LANDING_ORDER)
+    ranked = typed.withColumn("_ok", valid).withColumn("_rn", F.row_number().over(w))
+    return ranked.where((F.col("_rn") == 1) & F.col("_ok")).drop("_rn", "_ok")
 
 
 def dedupe_report(clean: DataFrame) -> DataFrame:
