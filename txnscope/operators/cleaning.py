@@ -123,14 +123,18 @@ def dedupe_first(clean: DataFrame, key: str = TRANSACTION_ID, with_copies: bool
 
 
 def prepare(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
-    """Validated, normalized, deduplicated: one row per transaction id.
+    """Validated, normalized, deduplicated: one row per transaction id."""
+    return prepare_typed(normalize_and_type(raw, fixes))
+
+
+def prepare_typed(typed: DataFrame) -> DataFrame:
+    """One row per transaction id from normalized, typed rows.
 
     Validity is the first ordering key of the ranking window instead of a
     filter before it: a filter on the parsed time would be pushed below the
     parsing projection and parse every row twice. The filter above the window
     stays there.
     """
-    typed = normalize_and_type(raw, fixes)
     valid = F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull()
     w = Window.partitionBy(TRANSACTION_ID).orderBy(valid.desc(), *LANDING_ORDER)
     ranked = typed.withColumn("_ok", valid).withColumn("_rn", F.row_number().over(w))

@@ -96,19 +96,20 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated, normalized row per payment, written as the prepared stage table.
 
     Rows lost to bad times and missing ids are counted while the table is
-    written (an ``Observation``, no extra pass); duplicates are what remains.
+    written (an ``Observation`` on the typed rows, no extra pass); duplicates
+    are the rest of the difference.
     """
-    raw = raw_payments(spark, data_dir)
-    tagged = cleaning.tag_rejections(raw, fixes(spark, data_dir))
+    typed = cleaning.normalize_and_type(raw_payments(spark, data_dir), fixes(spark, data_dir))
     obs = Observation("preparation")
-    tagged = tagged.observe(
+    typed = typed.observe(
         obs,
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("reject_reason") == cleaning.BAD_TIMESTAMP).alias("bad_timestamp"),
-        F.count_if(F.col("reject_reason") == cleaning.MISSING_ID).alias("missing_id"),
+        F.count_if(F.col(TIMESTAMP).isNull()).alias("bad_timestamp"),
+        F.count_if(F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNull()).alias("missing_id"),
     )
-    clean = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    out = write_stage(cleaning.dedupe_first(clean), new_output_path(spark, "prepared"))
+    path = new_output_path(spark, "prepared")
+    cleaning.prepare_typed(typed).write.mode("overwrite").parquet(path)
+    out = spark.read.parquet(path)
     counts = dict(obs.get)
     counts["rows_out"] = out.count()
     counts["duplicate"] = counts["rows_in"] - counts["bad_timestamp"] - counts["missing_id"] - counts["rows_out"]
