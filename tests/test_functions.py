@@ -15,6 +15,7 @@ def one_column(spark, values, expr):
 
 
 def test_timestamps(spark):
+    # Landed timestamp texts, valid and deliberately corrupted, made up for the test.
     cases = {
         "2025-01-01 10:00:00": dt.datetime(2025, 1, 1, 10, 0),
         " 2025-01-01T10:00:00.123456Z ": dt.datetime(2025, 1, 1, 10, 0, 0, 123456),
@@ -40,6 +41,7 @@ def test_timestamps(spark):
 
 
 def test_plain_decimals(spark):
+    # Amount texts, including deliberately malformed ones, made up for the test.
     cases = {"12.50": 12.5, " 12.50 ": 12.5, "-3": -3.0, "1e3": 1000.0, "1,234.56": None, "NaN": None,
              "inf": None, "1.2.3": None, "-": None, "n/a": None, "": None, "1e999": None, "0x10": None, "1d": None}
     got = one_column(spark, list(cases), parse_plain_decimal)

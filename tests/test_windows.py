@@ -28,6 +28,7 @@ def brute_force(rows):
 
 
 def make_rows():
+    """Payments made up for the test: ties, exact span boundaries, null customers and random rows."""
     base = dt.datetime(2025, 1, 1, 12, 0)
     rows = [
         # Ties on the same second, and rows exactly 24 hours, 7 days and 30 days apart.
