@@ -141,10 +141,20 @@ def prepare_typed(typed: DataFrame) -> DataFrame:
     return ranked.where((F.col("_rn") == 1) & F.col("_ok")).drop("_rn", "_ok")
 
 
-def dedupe_report(clean: DataFrame) -> DataFrame:
-    """Per transaction id: where its first row landed and how many copies it had."""
-    return dedupe_first(clean.select(TRANSACTION_ID, *LANDING_ORDER), with_copies=True).select(
-        TRANSACTION_ID, BATCH_FILE, "line_no", "received_at", "copies"
+def dedupe_report(typed: DataFrame) -> DataFrame:
+    """Per transaction id: where its first valid row landed and how many valid copies it had.
+
+    ``typed`` holds normalized, typed rows (invalid ones included); validity
+    ranks first and is counted in the window, so no filter precedes it.
+    """
+    valid = F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull()
+    per_id = Window.partitionBy(TRANSACTION_ID)
+    w = per_id.orderBy(F.col("_ok").desc(), *LANDING_ORDER)
+    ranked = typed.select(TRANSACTION_ID, *LANDING_ORDER, valid.alias("_ok")).select(
+        "*", F.row_number().over(w).alias("_rn"), F.sum(F.col("_ok").cast("long")).over(per_id).alias("copies")
+    )
+    return ranked.where((F.col("_rn") == 1) & F.col("_ok")).select(
+        TRANSACTION_ID, BATCH_FILE, "line_no", "received_at", F.col("copies").cast("long")
     )
 
 

@@ -88,8 +88,8 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction id: its first landed line and how many copies it had."""
-    clean = cleaning.clean_transactions(raw_payments(spark, data_dir), fixes(spark, data_dir))
-    return cleaning.dedupe_report(clean)
+    typed = cleaning.normalize_and_type(raw_payments(spark, data_dir), fixes(spark, data_dir))
+    return cleaning.dedupe_report(typed)
 
 
 def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
