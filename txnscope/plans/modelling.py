@@ -99,15 +99,17 @@ def train_boosted_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard(spark: SparkSession, ctx: TrainingContext) -> DataFrame:
     """Fit every candidate on the 30% comparison sample and rank on validation."""
     sample_ids = exact_sample(ctx.rows("train").select(TRANSACTION_ID))
-    sample = ctx.rows("train").join(sample_ids, TRANSACTION_ID, "left_semi")
-    rows = []
-    for cand in models.CANDIDATES:
+    sample = write_stage(ctx.rows("train").join(sample_ids, TRANSACTION_ID, "left_semi"), new_output_path(spark, "comparison_sample"))
+
+    def evaluate_candidate(cand: models.Candidate):
         model = models.fit(cand, sample, ctx.spec, ctx.counts)
         scored = models.probability(model, ctx.rows("validation"), (TRANSACTION_ID, LABEL))
         r = metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()
         t = metrics.threshold_metrics(scored, LABEL, "fraud_probability", 0.5).first()
-        rows.append((cand.name, r["roc_auc"], r["average_precision"], t["f1"]))
-        log.info("candidate %s: %s", cand.name, rows[-1])
+        log.info("candidate %s: roc %s, pr %s, f1 %s", cand.name, r["roc_auc"], r["average_precision"], t["f1"])
+        return (cand.name, r["roc_auc"], r["average_precision"], t["f1"])
+
+    rows = list(_pool(len(models.CANDIDATES), spark).map(evaluate_candidate, models.CANDIDATES))
     board = spark.createDataFrame(rows, "model string, roc_auc double, pr_auc double, f1 double")
     write_report(board, new_output_path(spark, "leaderboard"))
     return board
@@ -123,6 +125,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_leaderboard(spark, data_dir, training_context(spark, data_dir))
 
 
+def _pool(jobs: int, spark: SparkSession):
+    """A thread pool for independent fits; Spark schedules their jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    return ThreadPoolExecutor(max_workers=max(1, min(jobs, spark.sparkContext.defaultParallelism)))
+
+
 def best_of(board: DataFrame) -> DataFrame:
     """The candidate with the highest validation PR AUC, ties by name."""
     return board.orderBy(F.desc_nulls_last("pr_auc"), F.asc("model")).limit(1).select("model", "pr_auc")
@@ -149,15 +158,13 @@ def tune(spark: SparkSession, ctx: TrainingContext, winner: str) -> tuple[DataFr
         scored = models.probability(model, folded.where(F.col("_fold") == k), (TRANSACTION_ID, LABEL))
         return metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()["average_precision"]
 
-    # Folds of one setting are independent fits; submitting them together keeps the cluster busy.
-    from concurrent.futures import ThreadPoolExecutor
-
+    # Every (setting, fold) fit is independent; submitting them together keeps the cluster busy.
+    pairs = [(i, k) for i in range(len(grid)) for k in range(FOLDS)] if len(grid) > 1 else []
+    aps = list(_pool(len(pairs), spark).map(lambda ik: fold_ap(grid[ik[0]], ik[1]), pairs))
     trials = []
-    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        for cand in grid:
-            aps = list(pool.map(lambda k: fold_ap(cand, k), range(FOLDS))) if len(grid) > 1 else []
-            mean_ap = sum(a for a in aps if a is not None) / len(aps) if aps else None
-            trials.append((cand, mean_ap))
+    for i, cand in enumerate(grid):
+        mine = [ap for (j, _), ap in zip(pairs, aps) if j == i]
+        trials.append((cand, sum(a for a in mine if a is not None) / len(mine) if mine else None))
     def rank(t):
         cand, ap = t
         return (-(ap if ap is not None else -1.0), cand.trees, cand.depth if cand.depth is not None else models.MAX_DEPTH + 1)
