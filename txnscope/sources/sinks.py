@@ -66,7 +66,10 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the files behind ``paths`` (Parquet rewrites produce new file names)."""
     import hashlib
 
-    files = []
+    from txnscope import __version__
+
+    # The library version is part of the key, so a new release never reuses stages of an older one.
+    files = [f"txnscope {__version__}"]
     for p in paths:
         files.extend(sorted(spark.read.parquet(p).inputFiles()))
     return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
