@@ -11,6 +11,7 @@ from txnscope.plans import reference_sql as R
 
 PAIRS = {
     "prepare_transactions": (preparation.prepare_transactions, R.PREPARED_SQL),
+    "clean_transactions": (preparation.clean_transactions, R.CLEAN_SQL),
     "dedupe_transactions": (preparation.dedupe_transactions, R.DEDUPE_SQL),
     "ingestion_audit": (preparation.ingestion_audit, R.INGESTION_AUDIT_SQL),
     "duplicate_count": (preparation.duplicate_count, R.DUPLICATE_COUNT_SQL),

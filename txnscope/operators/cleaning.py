@@ -98,9 +98,19 @@ def tag_rejections(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFram
 
 
 def clean_transactions(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
-    """Normalized, typed rows with a transaction id and a valid time; repeats kept."""
+    """Normalized, typed rows with a transaction id and a valid time; repeats kept.
+
+    A plain filter on the parsed time would be pushed below the parsing
+    projection and parse every row twice; selecting the valid rows through a
+    one-element array (``explode(filter(array(row)))``) leaves no filter to push.
+    """
     typed = normalize_and_type(raw, fixes)
-    return typed.where(F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull())
+    cols = typed.columns
+    kept = F.filter(
+        F.array(F.struct(*[F.col(c) for c in cols])),
+        lambda r: r[TIMESTAMP].isNotNull() & r[TRANSACTION_ID].isNotNull(),
+    )
+    return typed.select(F.explode(kept).alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def landing_order() -> Column:
