@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from txnscope.sources.sinks import output_root
+from txnscope.sources.sinks import checkpointed
 
 DEFAULT_RANGES = 64
 
@@ -45,8 +45,7 @@ def prefix_sums(
     local = parted.withColumns({f"_run_{k}": F.sum(f"_w_{k}").over(w) for k in names})
     # The range boundaries are sampled when the shuffle runs; the totals and the
     # running sums must see the same ranges, so both read one reliable checkpoint.
-    output_root(df.sparkSession)
-    local = local.checkpoint(eager=True)
+    local = checkpointed(local)
     totals = local.groupBy("_range").agg(*[F.sum(f"_w_{k}").alias(f"_tot_{k}") for k in names])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: a bounded table, safe to order in one task and broadcast.

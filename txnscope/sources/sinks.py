@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,25 +13,39 @@ OUTPUT_DIR_CONF = "txnscope.output.dir"
 def output_root(spark: SparkSession) -> str:
     """Shared folder for stage tables, reports and models.
 
-    Uses ``txnscope.output.dir`` when set, else a folder under the cluster's
-    ``spark.checkpoint.dir``. Only a local-mode session without either setting
-    gets a fresh local folder (and the checkpoint dir is set to it).
+    Uses ``txnscope.output.dir`` when set, else a folder under the checkpoint folder.
     """
-    conf = spark.conf
-    root = conf.get(OUTPUT_DIR_CONF, None)
-    if root:
-        return root.rstrip("/")
-    ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if ckpt:
-        root = f"{ckpt.rstrip('/')}/txnscope-output"
-    else:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        root = f"{checkpoint_dir(spark).rstrip('/')}/txnscope-output"
+        spark.conf.set(OUTPUT_DIR_CONF, root)
+    return root.rstrip("/")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set first where it is unset.
+
+    ``spark.checkpoint.dir`` wins; then a folder under ``txnscope.output.dir``. A local-mode
+    session without either gets a fresh local folder, a cluster without either is refused.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and root:
+        folder = f"{root.rstrip('/')}/checkpoints"
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir (or txnscope.output.dir) to a shared folder")
-        root = tempfile.mkdtemp(prefix="txnscope-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    conf.set(OUTPUT_DIR_CONF, root)
-    return root
+        folder = tempfile.mkdtemp(prefix="txnscope-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, which cuts its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
