@@ -24,7 +24,7 @@ from txnscope.llm.tokens import ID_BYTES, token_pieces
 from txnscope.sources.sinks import checkpointed
 
 #: Documents that are numbered together; more frequent lengths are dealt into groups of about this size.
-NUMBERING_GROUP = 5_000
+NUMBERING_GROUP = 500
 
 
 @dataclass

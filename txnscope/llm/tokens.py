@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 #: Letters that normalisation only lower-cases, then common punctuation, which always is a token group of its own.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]*)")
