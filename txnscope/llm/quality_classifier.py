@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnscope.llm.quality_rules import RULES, score_quality
 
 #: About so many documents, chosen by hash, are labelled and learned from. Every document is scored.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 4_000
 
 TRIGRAM_FEATURES = 2048
 #: How often the same trigrams return, by length of the text: 16 lengths times 16 degrees.
@@ -45,19 +45,23 @@ def text_features(text: str | None) -> np.ndarray:
 
 
 def train_scorer(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and offset of a logistic model for the probabilities ``good``, by accelerated gradient descent."""
-    weights, offset = np.zeros(features.shape[1]), 0.0
+    """Weights and offset of a logistic model for the probabilities ``good``, by accelerated gradient descent.
+
+    All is kept in single precision, so that no step copies the features.
+    """
+    good = good.astype("float32")
+    weights, offset = np.zeros(features.shape[1], dtype="float32"), 0.0
     if not len(features):
         return weights, offset
     # A quarter of the greatest squared length bounds how fast the gradient changes.
-    rate = 1 / (0.25 * (1 + (features**2).sum(axis=1).max()) + penalty)
+    rate = np.float32(1 / (0.25 * (1 + np.einsum("ij,ij->i", features, features).max()) + penalty))
     ahead, ahead_offset, momentum = weights, offset, 1.0
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(features @ ahead + ahead_offset))) - good
-        moved = ahead - rate * (features.T @ error / len(good) + penalty * ahead)
+        moved = ahead - rate * (features.T @ error / len(good) + np.float32(penalty) * ahead)
         moved_offset = ahead_offset - rate * error.mean()
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
-        pull = (momentum - 1) / following
+        pull = np.float32((momentum - 1) / following)
         ahead, ahead_offset = moved + pull * (moved - weights), moved_offset + pull * (moved_offset - offset)
         weights, offset, momentum = moved, moved_offset, following
     return weights, offset
@@ -76,8 +80,10 @@ def fit_classifier(docs: DataFrame, text_col: str = "text", training_documents:
 
     sample = sample.select("text", hashed("text").alias("features"))
     learned = score_quality(sample, id_col="features").select("features", "good_probability").toPandas()
-    features = np.frombuffer(b"".join(learned["features"]), dtype="float32").reshape(-1, FEATURES)
-    weights, offset = train_scorer(features, learned["good_probability"].to_numpy())
+    good = learned["good_probability"].to_numpy()
+    features = np.frombuffer(b"".join(learned.pop("features")), dtype="float32").reshape(-1, FEATURES)
+    weights, offset = train_scorer(features, good)
+    del features, learned
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
