@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
-from txnscope.llm.tokens import ID_BYTES, token_pieces
+from txnscope.llm.tokens import ID_BYTES, cut_tokens
 from txnscope.sources.sinks import checkpointed
 
 #: Documents that are numbered together; more frequent lengths are dealt into groups of about this size.
@@ -193,8 +194,10 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 409
     A document is its ids and ``end_id``. Only longer ones than ``capacity`` are cut. Null and empty texts give
     one piece with ``end_id`` alone; repeated rows are repeated; other columns are not read.
     """
-    cut = docs.select(F.col(id_col), F.posexplode(token_pieces(F.col(text_col), tokenizer_path, end_id, capacity)).alias("piece", "token_ids"))
-    return cut.select(id_col, "piece", (F.col("piece").cast("long") * capacity).alias("start"), (F.octet_length("token_ids") / ID_BYTES).cast("long").alias("length"), "token_ids")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = StructType([texts.schema["id"], StructField("piece", IntegerType()), StructField("token_ids", BinaryType())])
+    cut = texts.mapInArrow(lambda batches: cut_tokens(batches, tokenizer_path, end_id, capacity), schema)
+    return cut.select(F.col("id").alias(id_col), "piece", (F.col("piece").cast("long") * capacity).alias("start"), (F.octet_length("token_ids") / ID_BYTES).cast("long").alias("length"), "token_ids")
 
 
 def sequence_tokens(packed: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
+#: Texts whose ids leave a worker together.
+ROWS_AT_ONCE = 256
 
 #: Letters that normalisation only lower-cases, then common punctuation, which always is a token group of its own.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]*)")
@@ -69,14 +69,17 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(text: Column, tokenizer_path: str, end_id: int, piece_tokens: int) -> Column:
-    """The ids of ``text`` followed by ``end_id``, cut into pieces of ``piece_tokens``, each as bytes; null counts as empty."""
-
-    @F.pandas_udf("array<binary>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer, end, size = word_tokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes(), piece_tokens * ID_BYTES
-        for texts in batches:
-            encoded = (tokenizer.encode(t or "") + end for t in texts)
-            yield pd.Series([[ids[k : k + size] for k in range(0, len(ids), size)] for ids in encoded], dtype="object")
-
-    return pieces(text)
+def cut_tokens(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, piece_tokens: int) -> Iterator[pa.RecordBatch]:
+    """For batches of (id, text), rows of (id, piece, token_ids): the ids of each text and ``end_id``, cut into pieces."""
+    tokenizer, end, size = word_tokenizer(tokenizer_path), _as_bytes([end_id]), piece_tokens * ID_BYTES
+    for batch in batches:
+        ids, texts = batch.columns
+        for first in range(0, len(texts), ROWS_AT_ONCE):
+            rows, numbers, pieces = [], [], []
+            for row in range(first, min(first + ROWS_AT_ONCE, len(texts))):
+                encoded = tokenizer.encode(texts[row].as_py() or "") + end
+                for number, start in enumerate(range(0, len(encoded), size)):
+                    rows.append(row)
+                    numbers.append(number)
+                    pieces.append(encoded[start : start + size])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(numbers, pa.int32()), pa.array(pieces, pa.binary())], names=["id", "piece", "token_ids"])
