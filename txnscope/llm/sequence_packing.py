@@ -86,23 +86,32 @@ def fullest_combination(sizes: list[int], left: list[int], capacity: int) -> lis
     return taken
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = 16, small_share: int = 4) -> PackingPlan:
+def plan_packing(counts: dict[int, int], capacity: int) -> PackingPlan:
     """Pack ``counts[length]`` documents of each length, none above ``capacity``, into few sequences.
 
-    Lengths up to ``capacity / small_share`` count as small.
+    How coarse the groups are and which lengths count as small decide what the plan leaves empty. A plan takes a
+    fraction of a second, so several are made and the one with fewest sequences is returned.
     """
+    settings = [(groups, share) for share in (4, 2) for groups in (16, 64)]
+    return min((group_and_pack(counts, capacity, *setting) for setting in settings), key=lambda plan: plan.sequences)
+
+
+def group_and_pack(counts: dict[int, int], capacity: int, groups: int, small_share: int) -> PackingPlan:
+    """One plan: ``groups`` groups of large lengths; those up to ``capacity / small_share`` are small."""
     plan = PackingPlan(capacity)
     large = sorted((length for length in counts if length > capacity // small_share), reverse=True)
-    total = sum(counts[length] for length in large)
+    per_group = max(1, -(-sum(counts[length] for length in large) // groups))
     # Runs (length, first document, count) by group of equal cardinality, largest length first.
     grouped: list[list[tuple[int, int, int]]] = []
-    per_group, open_ = max(1, -(-total // groups)), 0
+    open_ = 0
     for length in large:
         done = 0
+        if len(large) <= groups:
+            open_ = 0  # so few lengths need no rounding: each is a group
         while done < counts[length]:
             if not open_:
                 grouped.append([])
-                open_ = per_group
+                open_ = per_group if len(large) > groups else counts[length]
             n = min(open_, counts[length] - done)
             grouped[-1].append((length, done, n))
             done, open_ = done + n, open_ - n
