@@ -35,15 +35,20 @@ def category_vocabulary(train: DataFrame, cols: list[str]) -> DataFrame:
     return vals.select("column_name", "value", pos.alias("position"), (pos == 0).alias("dropped"))
 
 
-def vocabulary_dict(vocab: DataFrame, limit_per_column: int = 1000) -> dict[str, list[str]]:
-    """Collect the kept (non-dropped) levels per column; refuses oversized vocabularies."""
+def vocabulary_dict(vocab: DataFrame) -> dict[str, list[str]]:
+    """The kept (non-dropped) levels per column, which become one dummy column each.
+
+    Raises ``ValueError`` if two of them would share a dummy's name.
+    """
     rows = vocab.where(~F.col("dropped")).orderBy("column_name", "position").collect()
     out: dict[str, list[str]] = {}
     for r in rows:
         out.setdefault(r["column_name"], []).append(r["value"])
+    seen: dict[str, str] = {}
     for c, levels in out.items():
-        if len(levels) > limit_per_column:
-            raise ValueError(f"column {c} has {len(levels)} levels, above {limit_per_column}")
+        for v in levels:
+            if (other := seen.setdefault(dummy_name(c, v), f"{c}={v}")) != f"{c}={v}":
+                raise ValueError(f"{other} and {c}={v} share the dummy name {dummy_name(c, v)}")
     return out
 
 

@@ -69,9 +69,10 @@ def evaluate(df: DataFrame, label: str = LABEL, score: str = "score", threshold:
     r = ranking_metrics(df, label, score)
     t = threshold_metrics(df, label, score, threshold)
     # Both sides are single rows.
+    both_classes = (F.col("tp") + F.col("fn") > 0) & (F.col("fp") + F.col("tn") > 0)
     return r.crossJoin(t).select(
-        F.col("roc_auc").alias("ROC_AUC"),
-        F.col("average_precision").alias("PR_AUC"),
+        F.when(both_classes, F.col("roc_auc")).alias("ROC_AUC"),
+        F.when(both_classes, F.col("average_precision")).alias("PR_AUC"),
         F.col("precision").alias("Precision"),
         F.col("recall").alias("Recall"),
         F.col("f1").alias("F1"),

@@ -12,13 +12,14 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.operators.feature_table import FeatureSpec
 from txnscope.schema import LABEL, SEED, TRANSACTION_ID
+from txnscope.sources.sinks import new_output_path
 
 WEIGHT = "_weight"
 
@@ -66,36 +67,17 @@ def add_weights(df: DataFrame, mode: str | None, counts: dict[int, int]) -> Data
     return df.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0))))
 
 
-SCALED_PREFIX = "_z_"
-
-
-def scaler_statement(params: dict[str, tuple[float, float]], features: list[str]) -> str:
-    """Standardized copies ``_z_<feature>`` of the features; every input column is kept."""
-    parts = [f"(`{c}` - {params[c][0]!r}) / {params[c][1]!r} AS `{SCALED_PREFIX}{c}`" for c in features]
-    return f"SELECT *, {', '.join(parts)} FROM __THIS__"
-
-
-def fit_population_scaler(train: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
-    row = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)], *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).first()
-    out = {}
-    for i, c in enumerate(features):
-        m, s = row[f"m{i}"] or 0.0, row[f"s{i}"]
-        out[c] = (float(m), float(s) if s else 1.0)
-    return out
-
-
 def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pipeline:
-    stages = []
-    inputs = features
-    if cand.kind == "logistic":
-        stages.append(SQLTransformer(statement=scaler_statement(fit_population_scaler(train, features), features)))
-        inputs = [f"{SCALED_PREFIX}{c}" for c in features]
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
+    assembled = "features" if cand.kind != "logistic" else "unscaled"
+    stages = [VectorAssembler(inputCols=features, outputCol=assembled, handleInvalid="keep")]
     weight = {"weightCol": WEIGHT}
     if cand.kind == "logistic":
-        total_w = train.agg(F.sum(WEIGHT)).first()[0]
+        stages.append(StandardScaler(inputCol=assembled, outputCol="features", withMean=True, withStd=True))
+        total_w, n = train.agg(F.sum(WEIGHT), F.count("*")).first()
+        # The scaler divides by the sample deviation; the penalty is that of features scaled by the population's.
+        penalty = (n - 1) / n / (cand.c * total_w)
         clf = LogisticRegression(
-            labelCol=LABEL, maxIter=cand.max_iter, regParam=1.0 / (cand.c * total_w), elasticNetParam=0.0,
+            labelCol=LABEL, maxIter=cand.max_iter, regParam=penalty, elasticNetParam=0.0,
             standardization=False, tol=1e-6, **weight,
         )
     elif cand.kind == "forest":
@@ -106,7 +88,7 @@ def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pi
     elif cand.kind == "gbt":
         clf = GBTClassifier(
             labelCol=LABEL, maxIter=cand.trees, maxDepth=cand.depth or MAX_DEPTH, stepSize=cand.rate, lossType="logistic",
-            seed=SEED, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10, **weight,
+            seed=SEED, maxBins=64, maxMemoryInMB=1024, **weight,
         )
     else:
         raise ValueError(cand.kind)
@@ -117,7 +99,14 @@ def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pi
 def fit(cand: Candidate, train: DataFrame, spec: FeatureSpec, counts: dict[int, int]) -> PipelineModel:
     """Fit one candidate on training rows of the feature table (label cast to double)."""
     rows = add_weights(train.withColumn(LABEL, F.col(LABEL).cast("double")), cand.weight, counts)
-    return build_pipeline(cand, spec.features, rows).fit(rows)
+    model = build_pipeline(cand, spec.features, rows).fit(rows)
+    if cand.kind != "logistic":
+        return model
+    # A fresh logistic model carries its training summary, with the training rows' plan, into every
+    # task that scores; the model as saved does not.
+    path = new_output_path(train.sparkSession, "models/fitted")
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def probability(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (TRANSACTION_ID,)) -> DataFrame:
@@ -150,6 +139,14 @@ def load(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureSpec]:
     return PipelineModel.load(f"{path}/pipeline"), FeatureSpec.from_json(text[0])
 
 
+def feature_importance(model: PipelineModel, spec: FeatureSpec) -> dict[str, float]:
+    """Each feature's share: of the gain of splits for trees, of absolute scaled coefficients for logistic regression."""
+    learner = model.stages[-1]
+    raw = learner.featureImportances if hasattr(learner, "featureImportances") else learner.coefficients
+    sizes = abs(raw.toArray())
+    return dict(zip(spec.features, (sizes / (sizes.sum() or 1.0)).tolist(), strict=True))
+
+
 def search_grid(cand: Candidate) -> list[Candidate]:
     """The tuning settings tried for a winner (random draws with the seed where sampled)."""
     if cand.kind == "gbt" and cand.weight is None:

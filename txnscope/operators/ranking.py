@@ -20,14 +20,12 @@ from pyspark.sql.window import Window
 
 from txnscope.sources.sinks import checkpointed
 
-DEFAULT_RANGES = 64
-
 
 def _ranges(df: DataFrame, requested: int | None) -> int:
     if requested:
         return requested
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, min(int(conf), DEFAULT_RANGES * 16))
+    return max(1, int(conf))
 
 
 def prefix_sums(

@@ -15,7 +15,8 @@ each bucket adds the totals of the key's earlier buckets, taken from a
 per-bucket summary. A busy key is therefore spread over its time buckets
 instead of landing in one task, and the cost is one sort per bucket instead of
 re-aggregating every frame. Amount sums are exact decimals, so results do not
-depend on partitioning.
+depend on partitioning. Amounts too large for the decimal type are summed
+apart, as doubles, and enter only the windows that hold one.
 
 ``frame`` is the direct form with ``RANGE`` frames over ``unix_micros``,
 partitioned by key only; it is the reference the events method is tested
@@ -56,6 +57,13 @@ DEFAULT_SPECS = (
 )
 
 
+def _amount_parts(column: str) -> tuple[Column, Column, Column]:
+    """The amount as an exact decimal, or else as a double, and whether it is the latter."""
+    exact = F.col(column).try_cast(SUM_TYPE)
+    is_wide = exact.isNull() & F.col(column).isNotNull()
+    return exact, F.when(is_wide, F.col(column).cast("double")), is_wide
+
+
 def _output(spec: TrailingSpec, value: Column) -> Column:
     """Final type of a feature, with null turned into 0."""
     if spec.kind == "mean":
@@ -92,7 +100,9 @@ def _frame_method(df: DataFrame, specs, key: str, ts: str) -> DataFrame:
         if s.kind == "count":
             v = F.count(F.lit(1)).over(w)
         elif s.kind == "mean":
-            v = (F.sum(F.col(s.column).try_cast(SUM_TYPE)).over(w).cast("double") / F.count(s.column).over(w))
+            exact, wide, _ = _amount_parts(s.column)
+            total = F.coalesce(F.sum(exact).over(w).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(wide).over(w), F.lit(0.0))
+            v = F.when(F.count(s.column).over(w) > 0, total / F.count(s.column).over(w))
         elif s.kind == "distinct":
             v = F.size(F.collect_set(s.column).over(w))
         else:
@@ -112,7 +122,7 @@ def _events_method(df: DataFrame, specs, key: str, ts: str, bucket_us: int) -> D
     accs: list[tuple[str, str]] = []
     for i, s in enumerate(specs):
         if s.kind == "mean":
-            accs += [(f"_s{i}", SUM_TYPE), (f"_n{i}", "long")]
+            accs += [(f"_s{i}", SUM_TYPE), (f"_w{i}", "double"), (f"_c{i}", "long"), (f"_n{i}", "long")]
         else:
             accs.append((f"_a{i}", "long"))
     zero = {name: F.lit(0).cast(typ) for name, typ in accs}
@@ -128,8 +138,10 @@ def _events_method(df: DataFrame, specs, key: str, ts: str, bucket_us: int) -> D
             *[w[name].alias(name) for name, _ in accs],
         )
 
-    def amount(s: TrailingSpec) -> Column:
-        return F.col(s.column).try_cast(SUM_TYPE)
+    def amount_events(i: int, column: str, sign: int) -> dict[str, Column]:
+        exact, wide, is_wide = _amount_parts(column)
+        values = {f"_s{i}": exact, f"_w{i}": wide, f"_c{i}": is_wide.cast("long"), f"_n{i}": F.col(column).isNotNull().cast("long")}
+        return {name: F.coalesce(v, F.lit(0)) * sign for name, v in values.items()}
 
     # The row itself is the arrival event and carries its payload.
     arrive: dict[str, Column] = {}
@@ -137,8 +149,7 @@ def _events_method(df: DataFrame, specs, key: str, ts: str, bucket_us: int) -> D
         if s.kind == "count":
             arrive[f"_a{i}"] = F.lit(1)
         elif s.kind == "mean":
-            arrive[f"_s{i}"] = F.coalesce(amount(s), F.lit(0))
-            arrive[f"_n{i}"] = amount(s).isNotNull().cast("long")
+            arrive |= amount_events(i, s.column, 1)
     parts = [event_frame(valid, F.col("_t"), arrive, True)]
 
     # Expiry events, one frame per distinct span of count and mean specs.
@@ -150,8 +161,7 @@ def _events_method(df: DataFrame, specs, key: str, ts: str, bucket_us: int) -> D
             if s.kind == "count":
                 leave[f"_a{i}"] = F.lit(-1)
             elif s.kind == "mean":
-                leave[f"_s{i}"] = -F.coalesce(amount(s), F.lit(0))
-                leave[f"_n{i}"] = -amount(s).isNotNull().cast("long")
+                leave |= amount_events(i, s.column, -1)
         parts.append(event_frame(valid, F.col("_t") + F.lit(span + 1), leave, False))
 
     # Activity events of distinct values.
@@ -187,7 +197,9 @@ def _events_method(df: DataFrame, specs, key: str, ts: str, bucket_us: int) -> D
     for i, s in enumerate(specs):
         if s.kind == "mean":
             n = value(f"_n{i}")
-            feats.append(_output(s, F.when(n > 0, value(f"_s{i}").cast("double") / n)))
+            # Doubles that came and went leave rounding behind, so they count only while one is in the window.
+            wide = F.when(value(f"_c{i}") > 0, value(f"_w{i}")).otherwise(0.0)
+            feats.append(_output(s, F.when(n > 0, (value(f"_s{i}").cast("double") + wide) / n)))
         else:
             feats.append(_output(s, value(f"_a{i}")))
     out = hits.select(*[F.col(f"_row.{c}").alias(c) for c in cols], *feats)

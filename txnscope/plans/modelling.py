@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,9 @@ from txnscope.operators.schema_checks import align_status, require_columns
 from txnscope.operators.splitting import exact_sample, seeded_hash
 from txnscope.plans.features import labelled_split
 from txnscope.plans.inputs import dictionary, fingerprint, fixes, inbox_payments, raw_payments
-from txnscope.schema import CATEGORY_COLUMNS, CUSTOMER_ID, DEVICE_ID, IP_ADDRESS, LABEL, TIMESTAMP, TRANSACTION_ID
+from txnscope.schema import (
+    BATCH_FILE, CATEGORY_COLUMNS, CUSTOMER_ID, DEVICE_ID, IDENTIFIERS, IP_ADDRESS, LABEL, LINE_NO, RECEIVED_AT, TIMESTAMP, TRANSACTION_ID,
+)
 from txnscope.sources.sinks import new_output_path, output_root, reuse_or_write, write_report, write_stage
 from txnscope.sources.tables import expected_names
 
@@ -273,19 +274,28 @@ def score_batch(
     return metrics.flag_predictions(scored, "fraud_probability", threshold)
 
 
-def ensure_model(spark: SparkSession, data_dir: str) -> str:
-    """The saved model's path, training and saving one first when none exists yet."""
-    path = model_path(spark, data_dir)
-    try:
-        models.load(spark, path)
-    except FileNotFoundError:
-        train_and_evaluate(spark, data_dir)
-    return path
+def save_candidate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Fit candidate ``name`` on all training rows and save it as the model that scoring loads."""
+    ctx = training_context(spark, data_dir)
+    model = models.fit(models.candidate(name), ctx.rows("train"), ctx.spec, ctx.counts)
+    return models.save(spark, model, ctx.spec, model_path(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every feature of the saved model; raises if one is an identifier or the label."""
+    model, spec = models.load(spark, model_path(spark, data_dir))
+    barred = {LABEL, TIMESTAMP, *IDENTIFIERS, BATCH_FILE, LINE_NO, RECEIVED_AT}
+    if leaked := sorted(barred & set(spec.features)):
+        raise ValueError(f"the model uses {', '.join(leaked)}")
+    return spark.createDataFrame(list(models.feature_importance(model, spec).items()), "feature string, importance double")
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the inbox batch with the saved model, windows over labelled history and the batch; written."""
-    path = ensure_model(spark, data_dir)
+    """Score the inbox batch with the saved model, windows over labelled history and the batch; written.
+
+    Raises ``FileNotFoundError`` when no model was saved for these tables.
+    """
+    path = model_path(spark, data_dir)
     fx = fixes(spark, data_dir)
     history = prepare(raw_payments(spark, data_dir), fx)
     scored = score_batch(spark, inbox_payments(spark, data_dir), history, fx, expected_names(dictionary(spark, data_dir)), path)
@@ -304,5 +314,3 @@ def align_to_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = list(NUMERIC_FEATURES) + [dummy_name(r["column_name"], r["value"]) for r in levels]
     return spark.createDataFrame(align_status(trained, batch), "column_name string, status string")
 
-
-__all__ = ["PipelineModel"]

@@ -154,36 +154,13 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         return batch.drop(LABEL).limit(0)
 
 
-__all__ = [
-    "clean_transactions",
-    "coerce_numeric_fields",
-    "dedupe_transactions",
-    "duplicate_count",
-    "fix_category_values",
-    "ingest_batch",
-    "ingest_transactions",
-    "ingestion_audit",
-    "normalize_text_fields",
-    "parse_timestamps",
-    "prepare_transactions",
-    "promote_numeric_columns",
-    "read_dictionary",
-    "read_transactions",
-    "rejected_rows",
-    "sanitize_column_names",
-    "schema_diff",
-    "strip_ws",
-    "type_anomalies",
-    "TRANSACTION_ID",
-]
-
-
-def prepared_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_imputed(spark: SparkSession, data_dir: str, targets: tuple[str, ...] | None = None) -> DataFrame:
+    """Prepared payments with missing inputs filled, or only those of ``targets``."""
     from txnscope.operators.imputation import impute
     from txnscope.plans.inputs import prepared
 
     base = write_stage(prepared(spark, data_dir), new_output_path(spark, "prepared"))
-    return write_stage(impute(base), new_output_path(spark, "prepared_imputed"))
+    return write_stage(impute(base, targets=targets), new_output_path(spark, "prepared_imputed"))
 
 
 def prepare_transactions_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,11 +176,11 @@ def prepare_transactions_imputed(spark: SparkSession, data_dir: str) -> DataFram
 
 def impute_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven numeric inputs per payment with nulls filled by forest regressions."""
-    return prepared_imputed(spark, data_dir).select(TRANSACTION_ID, *NUMERIC_INPUTS)
+    return prepared_imputed(spark, data_dir, tuple(NUMERIC_INPUTS)).select(TRANSACTION_ID, *NUMERIC_INPUTS)
 
 
 def impute_category_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five category inputs per payment with nulls filled by forest classifiers."""
     from txnscope.schema import CATEGORY_COLUMNS
 
-    return prepared_imputed(spark, data_dir).select(TRANSACTION_ID, *CATEGORY_COLUMNS)
+    return prepared_imputed(spark, data_dir, tuple(CATEGORY_COLUMNS)).select(TRANSACTION_ID, *CATEGORY_COLUMNS)

@@ -76,7 +76,7 @@ def write_text(df: DataFrame, column: str, path: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short hash of the files behind ``paths`` (Parquet rewrites produce new file names)."""
+    """A short hash of the files behind ``paths``: their names, lengths and modification times."""
     import hashlib
 
     from txnscope import __version__
@@ -84,7 +84,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     # The library version is part of the key, so a new release never reuses stages of an older one.
     files = [f"txnscope {__version__}"]
     for p in paths:
-        files.extend(sorted(spark.read.parquet(p).inputFiles()))
+        found = spark.read.parquet(p).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        files.extend(sorted(str(tuple(r)) for r in found.collect()))
     return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
 
 
@@ -92,14 +93,17 @@ def reuse_or_write(spark: SparkSession, name: str, fingerprint: str, build) -> D
     """Read the stage table ``name`` written earlier for the same inputs, or build and write it.
 
     Jobs that share an expensive intermediate (the time split, the training
-    table, the leaderboard) read one written copy instead of recomputing it.
+    table, the leaderboard) read one written copy instead of recomputing it. A
+    marker written after the table tells a finished copy from a broken one.
     """
     from pyspark.errors import AnalysisException
 
     path = f"{output_root(spark)}/shared/{name}-{fingerprint}"
     try:
-        return spark.read.parquet(path)
+        if spark.read.parquet(f"{path}-finished").first():
+            return spark.read.parquet(path)
     except AnalysisException:
         pass
     build().write.mode("overwrite").parquet(path)
+    spark.range(1).write.mode("overwrite").parquet(f"{path}-finished")
     return spark.read.parquet(path)
