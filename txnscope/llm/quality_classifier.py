@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnscope.llm.quality_rules import RULES, score_quality
 
 #: About so many documents, chosen by hash, are labelled and learned from. Every document is scored.
-TRAINING_DOCUMENTS = 4_000
+TRAINING_DOCUMENTS = 3_000
 
 TRIGRAM_FEATURES = 2048
 #: How often the same trigrams return, by length of the text: 16 lengths times 16 degrees.
