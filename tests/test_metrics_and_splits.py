@@ -82,3 +82,9 @@ def test_summary_text_rounding(spark):
     assert [r.text for r in lines] == ["Total transactions: 3", "Fraud count: 1", "Fraud rate: 0.0194"]
     lines = profiling.format_summary(df.where("total = 0")).collect()
     assert lines[2].text == "Fraud rate: n/a"
+
+
+def test_ranking_metrics_need_both_classes(spark):
+    only_fraud = spark.createDataFrame([(1, 0.9), (1, 0.2)], "is_fraud int, score double")
+    report = metrics.evaluate(only_fraud).first()
+    assert (report.ROC_AUC, report.PR_AUC, report.Precision) == (None, None, 1.0)

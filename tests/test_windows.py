@@ -71,3 +71,14 @@ def test_window_laws(spark):
     assert out.where(F.col("txn_count_24h") > F.col("txn_count_7d")).count() == 0
     assert out.where(F.col("customer_id").isNotNull() & (F.col("txn_count_24h") < 1)).count() == 0
     assert out.count() == len(rows)
+
+
+def test_amounts_beyond_the_decimal_range_count(spark):
+    """1e30 and 10 within a week, then small amounts alone after the large one has left."""
+    day = 86_400
+    rows = [("c", 0, 1e30), ("c", day, 10.0), ("c", 8 * day, 4.0), ("c", 9 * day, 6.0)]
+    df = spark.createDataFrame(rows, "customer_id string, s long, amount_usd double").selectExpr(
+        "customer_id", "timestamp_seconds(s) as timestamp", "amount_usd", "'d' as device_id", "'i' as ip_address")
+    for method in ("events", "frame"):
+        found = [r.avg_amount_7d for r in trailing_features(df, method=method).orderBy("timestamp").collect()]
+        assert found == [1e30, 5e29, 7.0, 5.0], method

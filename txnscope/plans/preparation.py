@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.functions.parse import parse_iso_timestamp, parse_plain_decimal, finite_double
-from txnscope.functions.text import strip_ws
 from txnscope.operators import cleaning, schema_checks
 from txnscope.plans.inputs import dictionary, fixes, inbox_payments, raw_payments
 from txnscope.schema import BATCH_FILE, LABEL, NUMERIC_INPUTS, TIMESTAMP, TRANSACTION_ID
