@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from txnscope.llm.exact_dedup import drop_copies, group_copies
-from txnscope.llm.quality_classifier import classify_quality, keep_good
+from txnscope.llm.quality_classifier import classify_quality, keep_good, training_sample
 from txnscope.llm.quality_rules import score_quality
 from txnscope.llm.secret_scan import random_stretches, scan_secrets
 from txnscope.llm.simhash_dedup import DENSE_KEY, drop_near_copies, group_near_copies, similar_fingerprints, simhash
@@ -70,6 +70,12 @@ def test_quality_separates_prose_from_junk(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, *_ in good}
 
 
+def test_copies_do_not_flood_the_training_sample(spark):
+    docs = documents(spark, [(k, "many copies" if k < 2000 else f"text {k}", "a") for k in range(2020)])
+    texts = [r.text for r in training_sample(docs, "text", 3000).collect()]
+    assert len(texts) == len(set(texts)) == 21
+
+
 def test_equal_texts_keep_the_longest_then_the_smallest_id(spark):
     rows = odd_rows() + [(1000 + k, "many copies", "a") for k in range(500)]
     found = group_copies(documents(spark, rows)).collect()

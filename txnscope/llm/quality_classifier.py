@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnscope.llm.quality_rules import RULES, score_quality
 
-#: About so many documents, chosen by hash, are labelled and learned from. Every document is scored.
+#: About so many different texts, chosen by hash, are labelled and learned from. Every document is scored.
 TRAINING_DOCUMENTS = 3_000
 
 TRIGRAM_FEATURES = 2048
@@ -67,18 +67,23 @@ def train_scorer(features: np.ndarray, good: np.ndarray, penalty: float = 1e-3,
     return weights, offset
 
 
+def training_sample(docs: DataFrame, text_col: str, size: int) -> DataFrame:
+    """About ``size`` texts at most, chosen by hash. Copies are chosen together, so each text is taken once."""
+    share = min(1.0, size / max(1, docs.count()))
+    texts = docs.select(F.col(text_col).alias("text"))
+    return texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < int(1_000_000_000 * share)).distinct()
+
+
 def fit_classifier(docs: DataFrame, text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> Column:
     """Learn from a sample of ``docs``; returns the probability of good quality as a column of ``text_col``."""
-    share = min(1.0, training_documents / max(1, docs.count()))
     text = F.col(text_col)
-    sample = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
 
     @F.pandas_udf("binary")
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([text_features(t).tobytes() for t in texts], dtype="object")
 
-    sample = sample.select("text", hashed("text").alias("features"))
+    sample = training_sample(docs, text_col, training_documents).select("text", hashed("text").alias("features"))
     learned = score_quality(sample, id_col="features").select("features", "good_probability").toPandas()
     good = learned["good_probability"].to_numpy()
     features = np.frombuffer(b"".join(learned.pop("features")), dtype="float32").reshape(-1, FEATURES)
