@@ -117,6 +117,11 @@ def landing_order() -> Column:
     return F.struct(*[F.col(c) for c in LANDING_ORDER])
 
 
+def copies_key() -> Column:
+    """What copies of a payment share: its id. A row without one stands alone, so such rows do not meet in one task."""
+    return F.coalesce(F.col(TRANSACTION_ID), F.concat_ws(":", F.col(BATCH_FILE), F.col("line_no").cast("string")))
+
+
 def dedupe_first(clean: DataFrame, key: str = TRANSACTION_ID, with_copies: bool = False) -> DataFrame:
     """Keep the first landed row of each key (by received_at, batch_file, line_no).
 
@@ -146,7 +151,7 @@ def prepare_typed(typed: DataFrame) -> DataFrame:
     stays there.
     """
     valid = F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull()
-    w = Window.partitionBy(TRANSACTION_ID).orderBy(valid.desc(), *LANDING_ORDER)
+    w = Window.partitionBy(copies_key()).orderBy(valid.desc(), *LANDING_ORDER)
     ranked = typed.withColumn("_ok", valid).withColumn("_rn", F.row_number().over(w))
     return ranked.where((F.col("_rn") == 1) & F.col("_ok")).drop("_rn", "_ok")
 
@@ -158,7 +163,7 @@ def dedupe_report(typed: DataFrame) -> DataFrame:
     ranks first and is counted in the window, so no filter precedes it.
     """
     valid = F.col(TIMESTAMP).isNotNull() & F.col(TRANSACTION_ID).isNotNull()
-    per_id = Window.partitionBy(TRANSACTION_ID)
+    per_id = Window.partitionBy(copies_key())
     w = per_id.orderBy(F.col("_ok").desc(), *LANDING_ORDER)
     ranked = typed.select(TRANSACTION_ID, *LANDING_ORDER, valid.alias("_ok")).select(
         "*", F.row_number().over(w).alias("_rn"), F.sum(F.col("_ok").cast("long")).over(per_id).alias("copies")
@@ -176,7 +181,7 @@ def tag_all_rejections(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> Data
     """
     tagged = tag_rejections(raw, fixes)
     # Ranked among the valid rows of the id only.
-    w = Window.partitionBy(TRANSACTION_ID, F.col("reject_reason").isNull()).orderBy(*LANDING_ORDER)
+    w = Window.partitionBy(copies_key(), F.col("reject_reason").isNull()).orderBy(*LANDING_ORDER)
     rank = F.when(F.col("reject_reason").isNull(), F.row_number().over(w))
     return tagged.withColumn(
         "reject_reason", F.when(rank > 1, F.lit(DUPLICATE)).otherwise(F.col("reject_reason"))
