@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from txnscope.operators.ranking import prefix_sums
 from txnscope.schema import LABEL
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -62,34 +63,53 @@ def total_missing(df: DataFrame) -> DataFrame:
     )
 
 
-def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per column.
+def counted_values(df: DataFrame, cols: list[str], by: list[str] = ()) -> DataFrame:
+    """Each non-null value of the columns once, per ``by``, with its place in the sorted column.
 
-    One grouped aggregate over the long form; exact ``percentile`` keeps a
-    value -> count map per column, so its state grows with distinct values.
+    Adds ``copies`` (rows with the value), ``seen`` (rows up to and including it) and ``n`` (all rows).
+    Running sums over value ranges give the places, so no task holds a whole column.
     """
-    lf = _long_form(df, cols).where(F.col("value").isNotNull())
-    agg = lf.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    group = ["column_name", *by]
+    lf = _long_form(df, cols, by).where(F.col("value").isNotNull())
+    counts = lf.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("copies"))
+    placed = prefix_sums(counts, [F.col(c).asc() for c in [*group, "value"]], {"_run": F.col("copies")})
+    # One row per column and group.
+    sizes = placed.groupBy(*group).agg(F.sum("copies").alias("n"), F.min(F.col("_run") - F.col("copies")).alias("_start"))
+    return placed.join(F.broadcast(sizes), group).withColumn("seen", F.col("_run") - F.col("_start")).drop("_run", "_start")
+
+
+def quantile(q: float) -> Column:
+    """Aggregate over ``counted_values``: the exact quantile, interpolated between neighbours."""
+    place = (F.col("n") - 1) * F.lit(q)
+
+    def value_at(i: Column) -> Column:
+        return F.max(F.when((F.col("seen") - F.col("copies") <= i) & (i < F.col("seen")), F.col("value")))
+
+    below, above = value_at(F.floor(place)), value_at(F.ceil(place))
+    part = F.max(place - F.floor(place))
+    return F.when(part == 0, below).otherwise((1 - part) * below + part * above)
+
+
+def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles and max per column."""
+    return summarize_values(counted_values(df, cols), cols)
+
+
+def summarize_values(values: DataFrame, cols: list[str]) -> DataFrame:
+    """The numeric summary of ``counted_values``."""
+    means = values.groupBy("column_name").agg((F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean"))
+    squares = F.sum(F.col("copies") * F.pow(F.col("value") - F.col("mean"), 2))
+    agg = values.join(F.broadcast(means), "column_name").groupBy("column_name").agg(
+        F.max("n").alias("n"),
+        F.max("mean").alias("mean"),
+        F.when(F.max("n") > 1, F.sqrt(squares / (F.max("n") - 1))).alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
+        *[quantile(q).alias(f"q{q * 100:.0f}") for q in QUARTILES],
         F.max("value").alias("max"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = values.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     out = names.join(F.broadcast(agg), "column_name", "left")
-    return out.select(
-        "column_name",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-        "max",
-    )
+    return out.select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 1000) -> DataFrame:
@@ -180,12 +200,12 @@ def _bin_count(n: int, a: float, b: float, q1: float | None, q3: float | None) -
 def histograms(df: DataFrame, cols: list[str]) -> DataFrame:
     """Equal-width histograms with the bin width chosen by the Sturges and Freedman-Diaconis rules.
 
-    Pass 1 gathers n, min, max and quartiles per column (one aggregate); the bin
-    count is decided from these few numbers; pass 2 counts values per bin in one
-    grouped aggregate, and empty bins are filled from a generated bin list.
+    The input is read once, into counted values. Their summary decides the number of
+    bins, then they are added up per bin; empty bins are filled from a generated list.
     """
     spark = df.sparkSession
-    stats = numeric_summary(df, cols).collect()
+    values = counted_values(df, cols)
+    stats = summarize_values(values, cols).collect()
     edges = []
     for r in stats:
         if not r["n"]:
@@ -200,13 +220,13 @@ def histograms(df: DataFrame, cols: list[str]) -> DataFrame:
     def lower(bin_: Column) -> Column:
         return F.col("a") + bin_ * width
 
-    lf = _long_form(df, cols).where(F.col("value").isNotNull()).join(F.broadcast(spec), "column_name")
+    lf = values.join(F.broadcast(spec), "column_name")
     raw_bin = F.when(width > 0, F.floor((F.col("value") - F.col("a")) / width)).otherwise(F.lit(0))
     b0 = F.least(F.greatest(raw_bin, F.lit(0)), F.col("k") - 1)
     # Keep the count consistent with the reported edges despite rounding.
     b1 = F.when((b0 > 0) & (F.col("value") < lower(b0)), b0 - 1).otherwise(b0)
     b2 = F.when((b1 < F.col("k") - 1) & (F.col("value") >= lower(b1 + 1)), b1 + 1).otherwise(b1)
-    counts = lf.select("column_name", b2.cast("int").alias("bin")).groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = lf.select("column_name", b2.cast("int").alias("bin"), "copies").groupBy("column_name", "bin").agg(F.sum("copies").alias("count"))
     bins = spec.select("column_name", "k", "a", "b", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"))
     out = bins.join(counts, ["column_name", "bin"], "left")
     return out.select(
@@ -250,23 +270,22 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
 def box_stats(df: DataFrame, cols: list[str], label: str = LABEL) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per column and label value."""
-    lf = _long_form(df.where(F.col(label).isNotNull()), cols, [label]).where(F.col("value").isNotNull())
-    q = lf.groupBy("column_name", label).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("value", F.array(*[F.lit(x) for x in QUARTILES])).alias("_q")
+    values = counted_values(df.where(F.col(label).isNotNull()), cols, [label])
+    q = values.groupBy("column_name", label).agg(
+        F.max("n").alias("n"), *[quantile(x).alias(name) for x, name in zip(QUARTILES, ("q1", "median", "q3"), strict=True)]
     )
-    q = q.select("column_name", label, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     fences = q.select(
         "column_name", label,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     # One row per column and label: a bounded table.
-    tagged = lf.join(F.broadcast(fences), ["column_name", label])
+    tagged = values.drop("n").join(F.broadcast(fences), ["column_name", label])
     inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
     w = tagged.groupBy("column_name", label).agg(
         F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("copies"))).alias("outliers"),
     )
     out = q.join(w, ["column_name", label])
     return out.select(
