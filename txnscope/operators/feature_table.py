@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.operators.encoding import category_vocabulary, dummy_name, one_hot, vocabulary_dict
-from txnscope.operators.schema_checks import distinct_counts
 from txnscope.schema import (
     AMOUNT_FEATURES,
     CATEGORY_COLUMNS,
@@ -60,8 +59,8 @@ def fit_feature_spec(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES, ca
     fills = {c: float(med[c]) if med[c] is not None else 0.0 for c in numeric}
     spec = FeatureSpec(numeric=list(numeric), vocabulary=vocab, fills=fills)
     encoded = one_hot(fill_missing(train, spec), vocab, drop_source=False)
-    counts = distinct_counts(encoded, spec.numeric + spec.dummies).where(F.col("distinct_values") <= 1).collect()
-    spec.pruned = sorted(r["column_name"] for r in counts)
+    varies = encoded.agg(*[(F.min(c) < F.max(c)).alias(c) for c in spec.numeric + spec.dummies]).first()
+    spec.pruned = sorted(c for c in spec.numeric + spec.dummies if not varies[c])
     return spec
 
 

@@ -39,6 +39,9 @@ class Candidate:
     params: dict = field(default_factory=dict)
 
 
+#: Boosting runs several short jobs per round. Rows of small tables are kept in few partitions, as tasks would cost more than work.
+BOOSTING_ROWS_PER_PARTITION = 50_000
+
 # Engine limit on tree depth; stands for "unlimited".
 MAX_DEPTH = 30
 
@@ -99,6 +102,8 @@ def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pi
 def fit(cand: Candidate, train: DataFrame, spec: FeatureSpec, counts: dict[int, int]) -> PipelineModel:
     """Fit one candidate on training rows of the feature table (label cast to double)."""
     rows = add_weights(train.withColumn(LABEL, F.col(LABEL).cast("double")), cand.weight, counts)
+    if cand.kind == "gbt":
+        rows = rows.coalesce(1 + sum(counts.values()) // BOOSTING_ROWS_PER_PARTITION)
     model = build_pipeline(cand, spec.features, rows).fit(rows)
     if cand.kind != "logistic":
         return model
