@@ -133,4 +133,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     grouped = group_near_copies(docs, id_col, text_col, shingle_words, distance)
     gone = grouped.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id"), F.col("text_hash").alias("gone_text")).distinct()
-    return docs.join(gone, (docs[id_col] == F.col("gone_id")) & (F.xxhash64(docs[text_col]) == F.col("gone_text")), "left_anti")
+    return docs.join(gone, (docs[id_col] == gone["gone_id"]) & (F.xxhash64(docs[text_col]) == gone["gone_text"]), "left_anti")
