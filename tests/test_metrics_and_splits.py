@@ -54,6 +54,17 @@ def test_chronological_split_sizes_and_order(spark):
     assert bounds["train"][1] <= bounds["validation"][0] <= bounds["validation"][1] <= bounds["test"][0]
 
 
+def test_time_split_breaks_ties_by_id_and_takes_small_tables(spark):
+    def split(n):
+        df = spark.createDataFrame([(f"t{i}",) for i in range(n)], "transaction_id string").withColumn("timestamp", F.timestamp_seconds(F.lit(7)))
+        return [r["split"] for r in splitting.chronological_split(df).orderBy("transaction_id").collect()]
+
+    assert split(0) == []
+    assert split(1) == ["test"]
+    assert split(2) == ["train", "test"]
+    assert split(10) == ["train"] * 7 + ["validation"] + ["test"] * 2
+
+
 def test_stratified_split_and_sample(spark):
     rows = [(f"t{i:04d}", 1 if i % 50 == 0 else 0) for i in range(1000)]
     df = spark.createDataFrame(rows, "transaction_id string, is_fraud int")

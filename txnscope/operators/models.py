@@ -8,8 +8,10 @@ produced its inputs, so scoring replays exactly the training projection.
 from __future__ import annotations
 
 import random
+import uuid
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnscope.operators.feature_table import FeatureSpec
 from txnscope.schema import LABEL, SEED, TRANSACTION_ID
-from txnscope.sources.sinks import new_output_path
+from txnscope.sources.sinks import add_entry, new_output_path, newest_entry
 
 WEIGHT = "_weight"
 
@@ -91,7 +93,7 @@ def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pi
     elif cand.kind == "gbt":
         clf = GBTClassifier(
             labelCol=LABEL, maxIter=cand.trees, maxDepth=cand.depth or MAX_DEPTH, stepSize=cand.rate, lossType="logistic",
-            seed=SEED, maxBins=64, maxMemoryInMB=1024, **weight,
+            seed=SEED, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=False, **weight,
         )
     else:
         raise ValueError(cand.kind)
@@ -127,21 +129,20 @@ def probability(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (TR
 
 
 def save(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str) -> str:
-    """Persist the pipeline and its feature spec under ``path``."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    spark.createDataFrame([(spec.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").text(f"{path}/spec")
+    """Add the pipeline and its feature spec to the versions under ``path``; ``load`` reads the newest."""
+    version = uuid.uuid4().hex[:12]
+    model.write().save(f"{path}/{version}")
+    add_entry(spark, f"{path}/versions", version=version, spec=spec.to_json())
     return path
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureSpec]:
     """Load a saved model; a missing model raises ``FileNotFoundError``."""
     try:
-        text = spark.read.text(f"{path}/spec").first()
-    except Exception as err:
+        saved = newest_entry(spark, f"{path}/versions")
+    except AnalysisException as err:
         raise FileNotFoundError(f"no saved model at {path}") from err
-    if text is None:
-        raise FileNotFoundError(f"no saved model at {path}")
-    return PipelineModel.load(f"{path}/pipeline"), FeatureSpec.from_json(text[0])
+    return PipelineModel.load(f"{path}/{saved['version']}"), FeatureSpec.from_json(saved["spec"])
 
 
 def feature_importance(model: PipelineModel, spec: FeatureSpec) -> dict[str, float]:

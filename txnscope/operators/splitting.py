@@ -31,13 +31,23 @@ def time_cuts(n: int, cuts: tuple[float, float] = (0.70, 0.85)) -> tuple[int, in
 def chronological_split(
     df: DataFrame, ts: str = TIMESTAMP, key: str = TRANSACTION_ID, cuts: tuple[float, float] = (0.70, 0.85)
 ) -> DataFrame:
-    """Add ``split``: first 70% by (time, key) train, next 15% validation, the rest test."""
-    n = df.count()
-    c1, c2 = time_cuts(n, cuts)
-    ranked = global_position(df, [F.col(ts).asc(), F.col(key).asc()], "_pos")
-    i = F.col("_pos") - 1
-    split = F.when(i < c1, F.lit(TRAIN)).when(i < c2, F.lit(VALIDATION)).otherwise(F.lit(TEST))
-    return ranked.withColumn("split", split).drop("_pos")
+    """Add ``split``: first 70% by (time, key) train, next 15% validation, the rest test.
+
+    Only times and keys are ranked. The rows at the two cuts are looked up, and every row is compared with them.
+    Times and keys must not be null.
+    """
+    ends = time_cuts(df.count(), cuts)
+    keys = df.select(F.unix_micros(ts).alias("time"), F.col(key).alias("key"))
+    ranked = global_position(keys, [F.col("time").asc(), F.col("key").asc()], "place")
+    last = {r["place"]: r for r in ranked.where(F.col("place").isin(*ends)).collect()}
+
+    def up_to(end: int) -> Column:
+        if end not in last:
+            return F.lit(False)
+        time, at_key = F.lit(last[end]["time"]), F.lit(last[end]["key"])
+        return (F.unix_micros(ts) < time) | ((F.unix_micros(ts) == time) & (F.col(key) <= at_key))
+
+    return df.withColumn("split", F.when(up_to(ends[0]), TRAIN).when(up_to(ends[1]), VALIDATION).otherwise(TEST))
 
 
 def _allocate(counts: dict, sizes: dict[str, int]) -> dict:

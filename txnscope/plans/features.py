@@ -12,7 +12,7 @@ from txnscope.operators.ranking import global_position
 from txnscope.operators.windows import trailing_features
 from txnscope.plans.inputs import fingerprint, prepared
 from txnscope.schema import CATEGORY_COLUMNS, CUSTOMER_ID, DERIVED_NUMERIC_FEATURES, LABEL, NUMERIC_INPUTS, TIMESTAMP, TIME_FEATURES, TRANSACTION_ID, WINDOW_FEATURES
-from txnscope.sources.sinks import new_output_path, reuse_or_write, write_stage
+from txnscope.sources.sinks import checkpointed, new_output_path, reuse_or_write, write_stage
 
 
 def time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,29 +62,38 @@ def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse_or_write(spark, "split", fingerprint(spark, data_dir), build)
 
 
+def labelled_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids, times, labels and categories of the labelled payments: all that splits and encoders read."""
+    return checkpointed(prepared(spark, data_dir).where(F.col(LABEL).isNotNull()).select(TRANSACTION_ID, TIMESTAMP, LABEL, *CATEGORY_COLUMNS))
+
+
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``labelled_payments`` with the same ``split`` as ``labelled_split``, which has the features too."""
+    return splitting.chronological_split(labelled_payments(spark, data_dir))
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 70% train, next 15% validation, rest test, by time then id."""
-    return labelled_split(spark, data_dir).select(TRANSACTION_ID, "split")
+    return split_payments(spark, data_dir).select(TRANSACTION_ID, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded label-stratified 70/15/15 split with exact sizes."""
-    df = derived(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return splitting.stratified_split(df).select(TRANSACTION_ID, "split")
+    return splitting.stratified_split(labelled_payments(spark, data_dir).select(TRANSACTION_ID, LABEL)).select(TRANSACTION_ID, "split")
 
 
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_split(spark, data_dir).where(F.col("split") == splitting.TRAIN)
+def train_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_payments(spark, data_dir).where(F.col("split") == splitting.TRAIN)
 
 
 def comparison_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded 30% sample of training ids used to compare candidate models."""
-    return splitting.exact_sample(train_rows(spark, data_dir).select(TRANSACTION_ID)).select(TRANSACTION_ID)
+    return splitting.exact_sample(train_payments(spark, data_dir).select(TRANSACTION_ID))
 
 
 def fraud_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, fraud rows and fraud rate per time split."""
-    df = labelled_split(spark, data_dir)
+    df = split_payments(spark, data_dir)
     return df.groupBy("split").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_if(F.col(LABEL) == 1).cast("long").alias("fraud_rows"),
@@ -94,7 +103,7 @@ def fraud_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced and positive-ten weights per class of the training rows."""
-    counts = train_rows(spark, data_dir).groupBy(LABEL).agg(F.count(F.lit(1)).alias("count")).collect()
+    counts = train_payments(spark, data_dir).groupBy(LABEL).agg(F.count(F.lit(1)).alias("count")).collect()
     n = sum(r["count"] for r in counts)
     rows = [(int(r[LABEL]), int(r["count"]), n / (2 * r["count"]), 10.0 if r[LABEL] == 1 else 1.0) for r in counts]
     return spark.createDataFrame(rows, f"{LABEL} int, count bigint, balanced_weight double, positive_weight double")
@@ -107,12 +116,12 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dummy vocabulary fitted on training rows, marking the dropped first level."""
-    return encoding.category_vocabulary(train_rows(spark, data_dir), list(CATEGORY_COLUMNS))
+    return encoding.category_vocabulary(train_payments(spark, data_dir), list(CATEGORY_COLUMNS))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled payment with column_value dummies (first level dropped, training vocabulary)."""
-    df = labelled_split(spark, data_dir)
+    df = split_payments(spark, data_dir)
     vocab = encoding.vocabulary_dict(encoding.category_vocabulary(df.where(F.col("split") == "train"), list(CATEGORY_COLUMNS)))
     out = encoding.one_hot(df, vocab, drop_source=True)
     dummies = [encoding.dummy_name(c, v) for c, levels in vocab.items() for v in levels]
@@ -123,8 +132,9 @@ SCALED_COLUMNS = list(NUMERIC_INPUTS) + list(DERIVED_NUMERIC_FEATURES)
 
 
 def fit_standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, population std and scale per numeric feature over the training rows."""
-    return encoding.fit_scaler(train_rows(spark, data_dir), SCALED_COLUMNS)
+    """Mean, population std and scale per numeric feature over the training rows; stored beside the models."""
+    train = labelled_split(spark, data_dir).where(F.col("split") == splitting.TRAIN)
+    return write_stage(encoding.fit_scaler(train, SCALED_COLUMNS), new_output_path(spark, "models/standard_scaler"))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

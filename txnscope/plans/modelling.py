@@ -60,16 +60,21 @@ def training_context(spark: SparkSession, data_dir: str) -> TrainingContext:
     return TrainingContext(table, spec, counts)
 
 
-def _fit_and_score(ctx: TrainingContext, cand: models.Candidate, train: DataFrame, name: str, spark: SparkSession) -> DataFrame:
+def _fit_and_score(ctx: TrainingContext, cand: models.Candidate, train: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     model = models.fit(cand, train, ctx.spec, ctx.counts)
-    models.save(spark, model, ctx.spec, new_output_path(spark, f"models/{name}"))
+    models.save(spark, model, ctx.spec, path)
     return models.probability(model, ctx.rows("validation"))
 
 
+def candidate_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where candidate ``name`` trained on these inputs is saved."""
+    return f"{output_root(spark)}/models/{name}-{fingerprint(spark, data_dir)}"
+
+
 def train_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit candidate ``name`` on all training rows, save it, and score the validation rows."""
     ctx = training_context(spark, data_dir)
-    return _fit_and_score(ctx, models.candidate(name), ctx.rows("train"), name, spark)
+    return _fit_and_score(ctx, models.candidate(name), ctx.rows("train"), candidate_path(spark, data_dir, name), spark)
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,11 +221,15 @@ def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean training log loss after each round of the unweighted boosted model."""
+    """Mean training log loss after each round of the unweighted boosted model, which is trained if none is saved."""
     ctx = training_context(spark, data_dir)
-    cand = models.candidate("boosted_unweighted")
     train = ctx.rows("train")
-    model = models.fit(cand, train, ctx.spec, ctx.counts)
+    path = candidate_path(spark, data_dir, "boosted_unweighted")
+    try:
+        model, _ = models.load(spark, path)
+    except FileNotFoundError:
+        model = models.fit(models.candidate("boosted_unweighted"), train, ctx.spec, ctx.counts)
+        models.save(spark, model, ctx.spec, path)
     gbt = model.stages[-1]
     assert isinstance(gbt, GBTClassificationModel)
     assembled = VectorAssembler(inputCols=ctx.spec.features, outputCol="features", handleInvalid="keep").transform(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "txnscope.output.dir"
 
@@ -54,8 +55,8 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite a stage table and return it read back (which also cuts the lineage)."""
-    writer = df.write.mode("overwrite")
+    """Write a stage table and return it read back (which also cuts the lineage). An existing ``path`` is an error."""
+    writer = df.write
     if fmt == "csv":
         writer.option("header", True).option("escape", '"').csv(path)
         return df.sparkSession.read.option("header", True).option("escape", '"').csv(path)
@@ -65,13 +66,13 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def write_report(df: DataFrame, path: str) -> str:
     """Write a small aggregate as one headered CSV file; returns the folder."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.option("header", True).csv(path)
     return path
 
 
 def write_text(df: DataFrame, column: str, path: str) -> str:
     """Write one text column of a small, ordered report as a single text file."""
-    df.select(column).coalesce(1).write.mode("overwrite").text(path)
+    df.select(column).coalesce(1).write.text(path)
     return path
 
 
@@ -93,17 +94,27 @@ def reuse_or_write(spark: SparkSession, name: str, fingerprint: str, build) -> D
     """Read the stage table ``name`` written earlier for the same inputs, or build and write it.
 
     Jobs that share an expensive intermediate (the time split, the training
-    table, the leaderboard) read one written copy instead of recomputing it. A
-    marker written after the table tells a finished copy from a broken one.
+    table, the leaderboard) read one written copy instead of recomputing it. Each
+    copy has its own folder, listed only once it is complete, so broken ones are never read.
     """
     from pyspark.errors import AnalysisException
 
-    path = f"{output_root(spark)}/shared/{name}-{fingerprint}"
+    finished = f"{output_root(spark)}/shared/{name}-{fingerprint}"
     try:
-        if spark.read.parquet(f"{path}-finished").first():
-            return spark.read.parquet(path)
+        return spark.read.parquet(newest_entry(spark, finished)["path"])
     except AnalysisException:
-        pass
-    build().write.mode("overwrite").parquet(path)
-    spark.range(1).write.mode("overwrite").parquet(f"{path}-finished")
-    return spark.read.parquet(path)
+        path = new_output_path(spark, f"stages/{name}")
+        table = write_stage(build(), path)
+        add_entry(spark, finished, path=path)
+        return table
+
+
+def add_entry(spark: SparkSession, listing: str, **values: str) -> None:
+    """Add one row of texts to the small table ``listing``, with the time."""
+    row = spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()], F.current_timestamp().alias("written_at"))
+    row.write.mode("append").parquet(listing)
+
+
+def newest_entry(spark: SparkSession, listing: str) -> Row:
+    """The row added last; a missing listing raises ``AnalysisException``."""
+    return spark.read.parquet(listing).orderBy(F.desc("written_at")).first()

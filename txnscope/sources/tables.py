@@ -81,12 +81,9 @@ def read_dictionary(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def expected_names(dictionary: DataFrame, limit: int = 100_000) -> list[str]:
-    """The dictionary's stripped column names, collected (a dictionary is small; size checked)."""
-    names = read_dictionary(dictionary).select("column_name").limit(limit + 1).collect()
-    if len(names) > limit:
-        raise ValueError(f"data dictionary has more than {limit} rows")
-    return [r[0] for r in names]
+def expected_names(dictionary: DataFrame) -> list[str]:
+    """The dictionary's stripped column names, one for each column that a batch should have."""
+    return [r[0] for r in read_dictionary(dictionary).select("column_name").collect()]
 
 
 __all__ = ["expected_names", "load_table", "read_dictionary", "read_landed_csv", "read_transactions", "typed_transactions", "LINE_NO"]
