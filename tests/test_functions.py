@@ -25,6 +25,8 @@ def test_timestamps(spark):
         "2025-01-01 10:00:00.5": dt.datetime(2025, 1, 1, 10, 0, 0, 500000),
         "2025-03-04": dt.datetime(2025, 3, 4),
         "2024-02-29": dt.datetime(2024, 2, 29),
+        "2025-01-01T10:00:00+99:00": None,
+        "2025-01-01T10:00:00-24:00": None,
         "2025-02-30": None,
         "2025-13-45 99:00:00": None,
         "2025-01-01 24:00:00": None,

@@ -16,7 +16,7 @@ from txnscope.functions.text import strip_ws
 # optional 'Z' or +HH:MM / -HH:MM after the time.
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d{1,6})?(Z|([+-])(\d{2}):([0-5]\d))?)?$"
+    r"(?:[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d{1,6})?(Z|([+-])([01]\d|2[0-3]):([0-5]\d))?)?$"
 )
 
 # A plain finite decimal: optional sign, digits with optional fraction, optional exponent.
