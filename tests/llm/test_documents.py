@@ -110,6 +110,14 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert {r.component_id for r in found} - {None} == {r.doc_id for r in kept} - {None}
 
 
+def test_near_copies_go_whatever_the_other_columns_are_called(spark):
+    names = {"source": "gone_id", "size": "gone_text", "row": "component_id", "n_words": "fp"}
+    docs = documents(spark, [(1, PROSE, "a"), (2, PROSE, "a"), (3, "quite another text", "b")]).withColumnsRenamed(names)
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def component_of_all(prints):
     """Sets of fingerprints linked at 2 bits or fewer, by comparing each pair."""
     left, out = set(prints), set()
