@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnscope.llm.chat_format import ChatTemplate, format_chats, read_chat
-from txnscope.llm.html_extraction import extract_main_text
+from txnscope.llm.html_extraction import extract_main_text, main_text
+from txnscope.llm.page_structure import read_page
 from txnscope.llm.sequence_packing import pack_pieces, plan_packing, sequence_tokens, tokenize_documents
 from txnscope.llm.tokens import WordTokenizer
 from txnscope.llm.url_filters import UrlRule, file_by_rarest_token, judge_urls
@@ -56,6 +57,31 @@ def test_main_text_follows_the_host(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def page_text(source):
+    return main_text(read_page(source), None)
+
+
+def test_wrappers_with_boilerplate_words_keep_the_article():
+    story, aside = "Words of the story run on. " * 20, "Buy this. " * 5
+    beside = f'<div class="sidebar"><p>{aside}</p></div><div class="primary-sidebar"><p>{aside}</p></div>'
+    for tag, names in [("div", "content-sidebar-wrap"), ("div", "site with-sidebar"), ("form", "page"), ("div", "widget"), ("div", "has-comments")]:
+        for body in (f"<article><p>{story}</p></article>", f"<div><p>{story}</p></div>"):
+            assert page_text(f'<body><{tag} class="{names}">{body}{beside}</{tag}</body>') == story.strip(), (tag, names, body)
+    part = '<div class="x-widget x-widget-text"><p>{}</p></div>'
+    shared = '<div class="x-widget x-widget-share-buttons"><p>Share it</p></div>'
+    parts = "".join(part.format(f"Part {k} of the story") for k in range(5))
+    assert page_text(f"<body><article>{parts}{shared}</article></body>").split("\n") == [f"Part {k} of the story" for k in range(5)]
+    assert page_text(f"<body><nav><a>Menu</a><main><p>{story}</p></main></body>") == story.strip()
+
+
+def test_long_comments_and_teasers_stay_out():
+    story = "Words of the story run on."
+    comments = f'<ol class="comment-list"><li class="comment"><article><p>{"I disagree. " * 90}</p></article></li></ol>'
+    teasers = '<div class="related-posts"><article><p>Read on</p></article></div>'
+    login = "<form><p>Your name</p></form>"
+    assert page_text(f"<body><article><p>{story}</p></article>{comments}{teasers}{login}</body>") == story
+
+
 def test_chats_read_back_unchanged(spark):
     """Texts made of control strings, marked ones, and pieces of them."""
     rng = random.Random(1)

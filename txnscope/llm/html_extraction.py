@@ -35,7 +35,7 @@ def best_container(page: Page) -> int:
 
 def main_text(page: Page, path: str | None) -> str:
     """The blocks under every container with ``path``, one per line; under the page's best one if there is none."""
-    chosen = {k for k, (_, own) in enumerate(page.containers) if own == path} or {best_container(page)}
+    chosen = {k for k, (_, own) in enumerate(page.containers) if path is not None and own == path} or {best_container(page)}
     for k, (parent, _) in enumerate(page.containers):  # a parent comes before its children
         if parent in chosen:
             chosen.add(k)
