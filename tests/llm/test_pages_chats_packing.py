@@ -82,6 +82,23 @@ def test_long_comments_and_teasers_stay_out():
     assert page_text(f"<body><article><p>{story}</p></article>{comments}{teasers}{login}</body>") == story
 
 
+def test_the_whole_article_is_taken(spark):
+    long, short = "Much of the story. " * 30, "Less of the story. " * 18
+    links, notice = "<div><a href='/'>Other stories of the day</a></div>", "<div>© Example</div>"
+    headline = f"<h1>Headline</h1><p>Lead</p><div class='content'><p>{long}</p></div>"
+    sections = f"<section class='a'><p>{long}</p></section><section class='b'><p>{short}</p></section>"
+    bodies = {
+        "a.com": (f"<article>{headline}</article><div>Other words</div>", ["Headline", "Lead", long]),
+        "b.com": (f"<article>{sections}</article>{links}", [long, short]),
+        "c.com": (f"<div class='post'>{headline}</div>{links}{notice}", ["Headline", "Lead", long]),
+        "d.com": (f"<div class='post'>{sections}</div>{links}", [long, short]),
+        "e.com": (f"<main><h1>Headline</h1><article>{sections}</article></main><div>Other words</div>", ["Headline", long, short]),
+    }
+    pages = spark.createDataFrame([(host, f"http://{host}/", f"<body>{body}</body>") for host, (body, _) in bodies.items()], "page_id string, url string, html string")
+    found = {r.page_id: r.text.split("\n") for r in extract_main_text(pages).collect()}
+    assert found == {host: [part.strip() for part in parts] for host, (_, parts) in bodies.items()}
+
+
 def test_chats_read_back_unchanged(spark):
     """Texts made of control strings, marked ones, and pieces of them."""
     rng = random.Random(1)

@@ -1,12 +1,13 @@
 """Main text of web pages by consensus of their hosts.
 
-Pages of one host share a layout. Every page scores its own containers by the running text in them, and votes for
-the path of tags and classes to its best one. Each host's most-voted path is then read from all its pages. A page
-without that path falls back on its own best container.
+Pages of one host share a layout. Every page scores its own containers by the running text in them, widens the best
+one to the whole article, and votes for the path of tags and classes to it. Each host's most-voted path is then read from all its pages. A page
+without that path falls back on its own article.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +21,8 @@ from txnscope.sources.sinks import checkpointed
 
 #: Up to this many hosts, the winning paths (about 100 bytes each) are broadcast; beyond it they are joined.
 BROADCAST_HOSTS = 200_000
+#: Lines that stand below a page, not in its article.
+PAGE_NOTICE = re.compile(r"©|all rights reserved", re.IGNORECASE)
 
 
 def best_container(page: Page) -> int:
@@ -33,9 +36,36 @@ def best_container(page: Page) -> int:
     return max(range(len(scores)), key=scores.__getitem__)
 
 
+def article_container(page: Page) -> int:
+    """The container of the whole article around the best one.
+
+    That is the enclosing article or main element. From there it is the highest container, up to the outermost such
+    element, that adds mostly running text and no page notice. Without such an element, the search goes up to the page.
+    """
+    totals = [[0, 0, 0] for _ in page.containers]  # characters, those in links, notices
+    for container, text, linked in page.blocks:
+        for k, n in enumerate((len(text), linked, PAGE_NOTICE.search(text) is not None)):
+            totals[container][k] += n
+    for k in range(len(totals) - 1, 0, -1):  # a parent comes before its children
+        for j, n in enumerate(totals[k]):
+            totals[page.containers[k][0]][j] += n
+
+    around = [best_container(page)]
+    while (parent := page.containers[around[-1]][0]) >= 0:
+        around.append(parent)
+    tags = [(page.containers[k][1] or "").rpartition("/")[2].partition(".")[0] for k in around]
+    marked = [k for k, tag in enumerate(tags) if tag in ("article", "main")] or [0, len(tags) - 1]
+    chosen = around[marked[0]]
+    for wider in around[marked[0] + 1 : marked[-1] + 1]:
+        characters, linked, notices = (a - b for a, b in zip(totals[wider], totals[chosen], strict=True))
+        if characters > 2 * linked and not notices:
+            chosen = wider
+    return chosen
+
+
 def main_text(page: Page, path: str | None) -> str:
-    """The blocks under every container with ``path``, one per line; under the page's best one if there is none."""
-    chosen = {k for k, (_, own) in enumerate(page.containers) if path is not None and own == path} or {best_container(page)}
+    """The blocks under every container with ``path``, one per line; under the page's own article if there is none."""
+    chosen = {k for k, (_, own) in enumerate(page.containers) if path is not None and own == path} or {article_container(page)}
     for k, (parent, _) in enumerate(page.containers):  # a parent comes before its children
         if parent in chosen:
             chosen.add(k)
@@ -46,7 +76,7 @@ def main_text(page: Page, path: str | None) -> str:
 def best_path(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for sources in batches:
         pages = (read_page(source or "") for source in sources)
-        yield pd.Series([page.containers[best_container(page)][1] if page.blocks else None for page in pages], dtype="object")
+        yield pd.Series([page.containers[article_container(page)][1] if page.blocks else None for page in pages], dtype="object")
 
 
 @F.pandas_udf(StringType())
