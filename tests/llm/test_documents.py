@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ import xxhash
 from txnscope.llm.exact_dedup import drop_copies, group_copies
 from txnscope.llm.quality_classifier import classify_quality, keep_good, training_sample
 from txnscope.llm.quality_rules import score_quality
-from txnscope.llm.secret_scan import random_stretches, scan_secrets
+from txnscope.llm.secret_scan import find_secrets, random_stretches, scan_secrets
 from txnscope.llm.simhash_dedup import DENSE_KEY, drop_near_copies, group_near_copies, similar_fingerprints, simhash
 from txnscope.llm.source_mixing import mix_documents, plan_mix, source_targets
 
@@ -197,6 +198,21 @@ def test_secrets_by_shape_and_by_entropy(spark):
     assert random_stretches("abcdefghijklmnopqrst", 4.0) == [(0, 20)]
 
 
+def test_short_random_keys_are_found_and_words_are_not():
+    rng = random.Random(3)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    for letters in (lower + digits, upper + digits, lower + upper + digits, lower + upper, lower):
+        for length, least in ((20, 0.97), (24, 0.985)):
+            # Random strings made up for the test, no real keys.
+            keys = ["".join(rng.choices(letters, k=length)) for _ in range(2000)]
+            assert sum(any(kind == "entropy" for kind, *_ in find_secrets(key)) for key in keys) >= least * len(keys), (letters, length)
+    words = sorted({word.lower() for word in re.findall(r"[A-Za-z]+", PROSE)} | set("internal station quality general benutzer geschwindigkeit configuracion bibliotheque".split()))
+    for length in (20, 24):
+        for join in (str.lower, str.title, lambda word: f"{word}_", lambda word: f"{word.title()}-"):
+            names = ["".join(join(word) for word in rng.choices(words, k=12))[:length] for _ in range(500)]
+            assert sum(bool(find_secrets(name)) for name in names) <= 0.02 * len(names), length
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     for operator in (score_quality, classify_quality, keep_good, group_copies, drop_copies, group_near_copies, drop_near_copies, plan_mix, mix_documents, scan_secrets):
