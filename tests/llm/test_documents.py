@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from txnscope.llm.exact_dedup import drop_copies, group_copies
-from txnscope.llm.quality_classifier import classify_quality, keep_good, training_sample
+from txnscope.llm.quality_classifier import classify_quality, keep_good, labelled_sample, training_sample
 from txnscope.llm.quality_rules import score_quality
 from txnscope.llm.secret_scan import find_secrets, random_stretches, scan_secrets
 from txnscope.llm.simhash_dedup import DENSE_KEY, drop_near_copies, group_near_copies, similar_fingerprints, simhash
@@ -77,6 +77,16 @@ def test_copies_do_not_flood_the_training_sample(spark):
     assert len(texts) == len(set(texts)) == 21
 
 
+def test_sampled_texts_are_labelled_as_among_all(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(PROSE.split(), k=rng.randint(20, 90))) + "." for _ in range(300)] + [f"# {k} $ |" * 20 for k in range(100)]
+    docs = documents(spark, [(k, text, "a") for k, text in enumerate(texts)])
+    among_all = {round(r.good_probability, 9) for r in score_quality(docs).collect()}
+    sampled = [round(r.good_probability, 9) for r in labelled_sample(docs, "text", 40).collect()]
+    assert 10 < len(sampled) < 100
+    assert among_all.issuperset(sampled)
+
+
 def test_equal_texts_keep_the_longest_then_the_smallest_id(spark):
     rows = odd_rows() + [(1000 + k, "many copies", "a") for k in range(500)]
     found = group_copies(documents(spark, rows)).collect()

@@ -1,12 +1,13 @@
 """A quality classifier trained without hand-made labels.
 
-Overlapping heuristic labellers vote on a sample of documents. Expectation-maximisation estimates how accurate
-they are, and the resulting probabilities train a linear scorer on hashed character trigrams. The scorer then
-judges every document by its text alone, also where the labellers abstain.
+Overlapping heuristic labellers vote on all documents. Expectation-maximisation estimates how accurate they are, and
+the resulting probabilities of a sample train a linear scorer on hashed character trigrams. The scorer then judges
+every document by its text alone, also where the labellers abstain.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,10 +15,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.quality_rules import RULES, score_quality
+from txnscope.llm.quality_rules import RULES, vote_on_texts
+from txnscope.llm.weak_supervision import fit_label_model
 
-#: About so many different texts, chosen by hash, are labelled and learned from. Every document is scored.
-TRAINING_DOCUMENTS = 3_000
+#: About so many different texts, chosen by hash, are learned from. Every document is scored.
+TRAINING_DOCUMENTS = 8_000
 
 TRIGRAM_FEATURES = 2048
 #: How often the same trigrams return, by length of the text: 16 lengths times 16 degrees.
@@ -74,20 +76,27 @@ def training_sample(docs: DataFrame, text_col: str, size: int) -> DataFrame:
     return texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < int(1_000_000_000 * share)).distinct()
 
 
-def fit_classifier(docs: DataFrame, text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> Column:
-    """Learn from a sample of ``docs``; returns the probability of good quality as a column of ``text_col``."""
-    text = F.col(text_col)
+def labelled_sample(docs: DataFrame, text_col: str, size: int) -> DataFrame:
+    """``features`` (compressed) and ``good_probability`` of a sample, by labellers whose accuracy all of ``docs`` show."""
 
     @F.pandas_udf("binary")
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([text_features(t).tobytes() for t in texts], dtype="object")
+            yield pd.Series([zlib.compress(text_features(t).tobytes(), 1) for t in texts], dtype="object")
+
+    model = fit_label_model(vote_on_texts(docs, text_col, text_col), len(RULES))
+    sample = training_sample(docs, text_col, size).select("text", hashed("text").alias("features"))
+    return vote_on_texts(sample, "features").select(F.col("id").alias("features"), model.probability(F.col("votes")).alias("good_probability"))
 
-    sample = training_sample(docs, text_col, training_documents).select("text", hashed("text").alias("features"))
-    learned = score_quality(sample, id_col="features").select("features", "good_probability").toPandas()
-    good = learned["good_probability"].to_numpy()
-    features = np.frombuffer(b"".join(learned.pop("features")), dtype="float32").reshape(-1, FEATURES)
-    weights, offset = train_scorer(features, good)
+
+def fit_classifier(docs: DataFrame, text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> Column:
+    """Learn from a sample of ``docs``; returns the probability of good quality as a column of ``text_col``."""
+    text = F.col(text_col)
+    learned = labelled_sample(docs, text_col, training_documents).toPandas()
+    features = np.empty((len(learned), FEATURES), dtype="float32")
+    for row, packed in zip(features, learned["features"], strict=True):
+        row[:] = np.frombuffer(zlib.decompress(packed), dtype="float32")
+    weights, offset = train_scorer(features, learned["good_probability"].to_numpy())
     del features, learned
 
     @F.pandas_udf("double")

@@ -93,6 +93,13 @@ def text_measures(text: Column) -> Column:
     )
 
 
+def vote_on_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[VotingRule] = RULES) -> DataFrame:
+    """The id of every row as ``id``, its text's measures, and the ``votes`` of ``rules`` on them."""
+    measured = docs.select(F.col(id_col).alias("id"), text_measures(F.col(text_col)).alias("m"))
+    measured = measured.select("id", "m.words.*", *[f"m.{c}" for c in ("n_symbols", "n_sentence_ends", "n_dup_lines")])
+    return measured.withColumn("votes", votes_of(rules))
+
+
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: list[VotingRule] = RULES, threshold: float = 0.5) -> DataFrame:
     """Measure every text, let ``rules`` vote, and add the probability of good quality.
 
@@ -101,10 +108,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rules abstain, so the result rests on the share of good rows. Repeated rows are scored alike,
     other input columns are not read, and an empty table gives an empty result.
     """
-    measured = docs.select(F.col(id_col).alias("id"), text_measures(F.col(text_col)).alias("m"))
-    measured = measured.select("id", "m.words.*", *[f"m.{c}" for c in ("n_symbols", "n_sentence_ends", "n_dup_lines")])
     # Texts are read once; the model and the scores both come from the narrow measures.
-    voted = checkpointed(measured.withColumn("votes", votes_of(rules)))
+    voted = checkpointed(vote_on_texts(docs, id_col, text_col, rules))
     model = fit_label_model(voted, len(rules))
     scored = voted.withColumn("good_probability", model.probability(F.col("votes")))
     return scored.withColumn("good", F.col("good_probability") >= threshold).withColumnRenamed("id", id_col)
