@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document piece in sequences of 4096 tokens."""
+    """Token ids of every document piece and its place in sequences of 4096 tokens."""
     return pack_texts(docs)
 
 

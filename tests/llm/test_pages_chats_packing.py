@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from txnscope.llm.chat_format import ChatTemplate, format_chats, read_chat
 from txnscope.llm.html_extraction import extract_main_text, main_text
 from txnscope.llm.page_structure import read_page
+from txnscope.llm.queries import pack_texts
 from txnscope.llm.sequence_packing import pack_pieces, plan_packing, sequence_tokens, tokenize_documents
 from txnscope.llm.tokens import WordTokenizer
 from txnscope.llm.url_filters import UrlRule, file_by_rarest_token, judge_urls
@@ -176,3 +177,12 @@ def test_packed_sequences_hold_every_document(spark, tokenizer_path):
         assert np.frombuffer(ids, dtype="<u4").tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, 1]
     assert all(len(ids) <= 4 * 64 for ids in joined.values())
     assert pack_pieces(pieces.limit(0), 64, ["doc_id", "piece"]).count() == 0
+
+
+def test_packed_texts_carry_their_tokens(spark, tokenizer_path):
+    texts = ["one two three", "word " * 150]
+    packed = pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    (sequence,) = sequence_tokens(packed).collect()
+    whole = Tokenizer.from_file(tokenizer_path)
+    expected = [[*whole.encode(texts[r.doc_id], add_special_tokens=False).ids, 1] for r in packed.orderBy("offset").collect()]
+    assert np.frombuffer(bytes(sequence.token_ids), dtype="<u4").tolist() == sum(expected, [])

@@ -67,13 +67,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences."""
-    return pack_texts(load_table(spark, data_dir, "documents"))
+    return pack_texts(load_table(spark, data_dir, "documents"), keep_ids=False)
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Tokenize ``docs``, pack the pieces, and return their places with a checksum of their ids."""
+def pack_texts(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """Tokenize ``docs``, pack the pieces, and return their places with a checksum of their ids, and the ids if wanted."""
     pieces = tokenize_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), SEQUENCE_TOKENS)
-    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
+    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), *["token_ids"] * keep_ids)
     return pack_pieces(summed, SEQUENCE_TOKENS, ["doc_id", "piece", "ids_crc32"])
 
 
