@@ -283,28 +283,28 @@ def score_batch(
     return metrics.flag_predictions(scored, "fraud_probability", threshold)
 
 
-def save_candidate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Fit candidate ``name`` on all training rows and save it as the model that scoring loads."""
+def save_candidate(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+    """Fit candidate ``name`` on all training rows and save it under ``path``, or as the model that scoring loads."""
     ctx = training_context(spark, data_dir)
     model = models.fit(models.candidate(name), ctx.rows("train"), ctx.spec, ctx.counts)
-    return models.save(spark, model, ctx.spec, model_path(spark, data_dir))
+    return models.save(spark, model, ctx.spec, path or model_path(spark, data_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance of every feature of the saved model; raises if one is an identifier or the label."""
-    model, spec = models.load(spark, model_path(spark, data_dir))
+def feature_importance(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Importance of every feature of the saved model, or of the one under ``path``; raises if one is an identifier or the label."""
+    model, spec = models.load(spark, path or model_path(spark, data_dir))
     barred = {LABEL, TIMESTAMP, *IDENTIFIERS, BATCH_FILE, LINE_NO, RECEIVED_AT}
     if leaked := sorted(barred & set(spec.features)):
         raise ValueError(f"the model uses {', '.join(leaked)}")
     return spark.createDataFrame(list(models.feature_importance(model, spec).items()), "feature string, importance double")
 
 
-def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the inbox batch with the saved model, windows over labelled history and the batch; written.
+def score_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Score the inbox batch with the saved model or the one under ``path``, windows over labelled history and the batch; written.
 
     Raises ``FileNotFoundError`` when no model was saved for these tables.
     """
-    path = model_path(spark, data_dir)
+    path = path or model_path(spark, data_dir)
     fx = fixes(spark, data_dir)
     history = prepare(raw_payments(spark, data_dir), fx)
     scored = score_batch(spark, inbox_payments(spark, data_dir), history, fx, expected_names(dictionary(spark, data_dir)), path)
