@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnscope.llm.chat_format import ChatTemplate, format_chats, read_chat
 from txnscope.llm.exact_dedup import group_copies
 from txnscope.llm.html_extraction import extract_main_text
+from txnscope.llm.nearest_neighbours import find_nearest
 from txnscope.llm.quality_classifier import classify_quality
 from txnscope.llm.quality_rules import score_quality
 from txnscope.llm.secret_scan import scan_secrets
@@ -107,3 +108,9 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "valid_order",
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding, by inner product."""
+    found = find_nearest(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
