@@ -14,4 +14,4 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming jobs over arriving files.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

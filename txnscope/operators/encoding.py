@@ -75,8 +75,3 @@ def fit_scaler(train: DataFrame, cols: list[str]) -> DataFrame:
     ]))
     out = agg.select(rows.alias("r")).select("r.*")
     return out.withColumn("scale", F.when((F.col("std") == 0) | F.col("std").isNull(), F.lit(1.0)).otherwise(F.col("std")))
-
-
-def apply_scaler(df: DataFrame, params: dict[str, tuple[float, float]]) -> DataFrame:
-    """Standardize ``(x - mean) / scale`` with fitted literals (no join)."""
-    return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in params.items()})

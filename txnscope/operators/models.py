@@ -13,12 +13,15 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscope.operators.boosting import Growth, as_model, boost
 from txnscope.operators.feature_table import FeatureSpec
 from txnscope.schema import LABEL, SEED, TRANSACTION_ID
 from txnscope.sources.sinks import add_entry, new_output_path, newest_entry
@@ -36,14 +39,12 @@ class Candidate:
     trees: int = 100
     depth: int | None = 6
     rate: float = 0.1
+    leaves: int | None = None
     c: float = 1.0
     max_iter: int = 3000
     params: dict = field(default_factory=dict)
 
 
-#: Boosting runs several short jobs per round. Rows of small tables are kept in few partitions, as tasks would cost more than work.
-BOOSTING_ROWS_PER_PARTITION = 50_000
-
 # Engine limit on tree depth; stands for "unlimited".
 MAX_DEPTH = 30
 
@@ -51,8 +52,7 @@ CANDIDATES = (
     Candidate("logistic_regression", "logistic", "balanced", c=1.0, max_iter=3000),
     Candidate("random_forest", "forest", "balanced", trees=150, depth=None),
     Candidate("boosted_weighted", "gbt", "positive", trees=100, depth=6, rate=0.3),
-    # At most 31 leaves: depth 4 trees have at most 16.
-    Candidate("boosted_balanced", "gbt", "balanced", trees=100, depth=4, rate=0.1),
+    Candidate("boosted_balanced", "gbt", "balanced", trees=100, depth=8, rate=0.1, leaves=31),
     Candidate("boosted_unweighted", "gbt", None, trees=1000, depth=6, rate=0.03),
 )
 
@@ -72,48 +72,64 @@ def add_weights(df: DataFrame, mode: str | None, counts: dict[int, int]) -> Data
     return df.withColumn(WEIGHT, F.when(F.col(LABEL) == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0))))
 
 
-def build_pipeline(cand: Candidate, features: list[str], train: DataFrame) -> Pipeline:
-    assembled = "features" if cand.kind != "logistic" else "unscaled"
-    stages = [VectorAssembler(inputCols=features, outputCol=assembled, handleInvalid="keep")]
-    weight = {"weightCol": WEIGHT}
+def _scaler(features: list[str], scaling: dict[str, tuple[float, float]]) -> StandardScalerModel:
+    """Subtracts the mean of each feature in ``scaling`` and divides by its scale; other features stay as they are."""
+    means, scales = zip(*[scaling.get(c, (0.0, 1.0)) for c in features], strict=True)
+    name = f"scaler_{uuid.uuid4().hex[:12]}"
+    model = StandardScalerModel(JavaWrapper._new_java_obj("org.apache.spark.ml.feature.StandardScalerModel", name, Vectors.dense(scales), Vectors.dense(means)))
+    return model._set(inputCol="unscaled", outputCol="features", withMean=True, withStd=True)
+
+
+def boosted_trees(cand: Candidate, train: DataFrame, spec: FeatureSpec, counts: dict[int, int], progress: str | None) -> DataFrame:
+    """The candidate's trees and the training loss after each; see ``boost``."""
+    rows = add_weights(train, cand.weight, counts)
+    return boost(rows, spec.features, LABEL, WEIGHT, Growth(cand.depth or MAX_DEPTH, cand.rate, cand.leaves), cand.trees, progress)
+
+
+def fit(
+    cand: Candidate, train: DataFrame, spec: FeatureSpec, counts: dict[int, int], scaling: dict[str, tuple[float, float]] | None = None, progress: str | None = None
+) -> PipelineModel:
+    """Fit one candidate on training rows of the feature table.
+
+    ``scaling`` has the stored mean and scale of numeric features, which logistic regression needs. Boosting saves its
+    progress under ``progress``, if given, and goes on from there.
+    """
+    rows = add_weights(train.withColumn(LABEL, F.col(LABEL).cast("double")), cand.weight, counts)
+    assembler = VectorAssembler(inputCols=spec.features, outputCol="features", handleInvalid="keep")
+    if cand.kind == "gbt":
+        return PipelineModel([assembler, as_model(boosted_trees(cand, train, spec, counts, progress), len(spec.features))])
     if cand.kind == "logistic":
-        stages.append(StandardScaler(inputCol=assembled, outputCol="features", withMean=True, withStd=True))
-        total_w, n = train.agg(F.sum(WEIGHT), F.count("*")).first()
-        # The scaler divides by the sample deviation; the penalty is that of features scaled by the population's.
-        penalty = (n - 1) / n / (cand.c * total_w)
-        clf = LogisticRegression(
-            labelCol=LABEL, maxIter=cand.max_iter, regParam=penalty, elasticNetParam=0.0,
-            standardization=False, tol=1e-6, **weight,
-        )
+        total = rows.agg(F.sum(WEIGHT)).first()[0]
+        learner = LogisticRegression(labelCol=LABEL, weightCol=WEIGHT, maxIter=cand.max_iter, regParam=1 / (cand.c * total), standardization=False, tol=1e-6)
+        pipeline = Pipeline(stages=[assembler.setOutputCol("unscaled"), _scaler(spec.features, scaling or {}), learner])
     elif cand.kind == "forest":
-        clf = RandomForestClassifier(
-            labelCol=LABEL, numTrees=cand.trees, maxDepth=cand.depth or MAX_DEPTH, featureSubsetStrategy="sqrt",
-            seed=SEED, maxBins=64, maxMemoryInMB=1024, **weight,
-        )
-    elif cand.kind == "gbt":
-        clf = GBTClassifier(
-            labelCol=LABEL, maxIter=cand.trees, maxDepth=cand.depth or MAX_DEPTH, stepSize=cand.rate, lossType="logistic",
-            seed=SEED, maxBins=64, maxMemoryInMB=1024, **weight,
-        )
+        # Trees grow from the rows of one partition after another, so small tables are spread as well.
+        rows = rows.repartition(train.sparkSession.sparkContext.defaultParallelism, TRANSACTION_ID)
+        pipeline = Pipeline(stages=[assembler, RandomForestClassifier(
+            labelCol=LABEL, weightCol=WEIGHT, numTrees=cand.trees, maxDepth=cand.depth or MAX_DEPTH, featureSubsetStrategy="sqrt",
+            seed=SEED, maxBins=64, maxMemoryInMB=1024,
+        )])
     else:
         raise ValueError(cand.kind)
-    stages.append(clf)
-    return Pipeline(stages=stages)
+    # A fresh model carries its training summary, with the training rows' plan, into every task that scores; the saved one does not.
+    path = new_output_path(train.sparkSession, "models/fitted")
+    pipeline.fit(rows).write().save(path)
+    return PipelineModel.load(path)
 
 
-def fit(cand: Candidate, train: DataFrame, spec: FeatureSpec, counts: dict[int, int]) -> PipelineModel:
-    """Fit one candidate on training rows of the feature table (label cast to double)."""
-    rows = add_weights(train.withColumn(LABEL, F.col(LABEL).cast("double")), cand.weight, counts)
-    if cand.kind == "gbt":
-        rows = rows.coalesce(1 + sum(counts.values()) // BOOSTING_ROWS_PER_PARTITION)
-    model = build_pipeline(cand, spec.features, rows).fit(rows)
-    if cand.kind != "logistic":
+def shortened(model: PipelineModel, trees: int) -> PipelineModel:
+    """A forest's or boosted model's first ``trees`` trees, which are what a fit of so many trees could have given."""
+    *before, learner = model.stages
+    if learner.getNumTrees <= trees:
         return model
-    # A fresh logistic model carries its training summary, with the training rows' plan, into every
-    # task that scores; the model as saved does not.
-    path = new_output_path(train.sparkSession, "models/fitted")
-    model.write().save(path)
-    return PipelineModel.load(path)
+    spark = SparkSession.active()
+    whole, path = (new_output_path(spark, "models/shortened") for _ in range(2))
+    learner.write().save(whole)
+    about = F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{trees}')
+    spark.read.text(f"{whole}/metadata").select(about).write.text(f"{path}/metadata")
+    spark.read.parquet(f"{whole}/treesMetadata").where(F.col("_1") < trees).coalesce(1).write.parquet(f"{path}/treesMetadata")
+    spark.read.parquet(f"{whole}/data").where(F.col("treeID") < trees).write.parquet(f"{path}/data")
+    return PipelineModel([*before, type(learner).load(path)])
 
 
 def probability(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (TRANSACTION_ID,)) -> DataFrame:

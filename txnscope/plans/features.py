@@ -132,9 +132,14 @@ SCALED_COLUMNS = list(NUMERIC_INPUTS) + list(DERIVED_NUMERIC_FEATURES)
 
 
 def fit_standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, population std and scale per numeric feature over the training rows; stored beside the models."""
-    train = labelled_split(spark, data_dir).where(F.col("split") == splitting.TRAIN)
-    return write_stage(encoding.fit_scaler(train, SCALED_COLUMNS), new_output_path(spark, "models/standard_scaler"))
+    """Mean, population std and scale per numeric feature over the training rows.
+
+    Written once for these inputs; logistic regression reads it and keeps the values in its saved model.
+    """
+    def build() -> DataFrame:
+        return encoding.fit_scaler(labelled_split(spark, data_dir).where(F.col("split") == splitting.TRAIN), SCALED_COLUMNS)
+
+    return reuse_or_write(spark, "standard_scaler", fingerprint(spark, data_dir), build)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ and any scaling on the training split, then fit the candidates.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +24,14 @@ from txnscope.operators.features import derive_features
 from txnscope.operators.ranking import global_position
 from txnscope.operators.schema_checks import align_status, require_columns
 from txnscope.operators.splitting import exact_sample, seeded_hash
-from txnscope.plans.features import labelled_split
+from txnscope.plans.features import fit_standard_scaler, labelled_split
 from txnscope.plans.inputs import dictionary, fingerprint, fixes, inbox_payments, raw_payments
 from txnscope.schema import (
     BATCH_FILE, CATEGORY_COLUMNS, CUSTOMER_ID, DEVICE_ID, IDENTIFIERS, IP_ADDRESS, LABEL, LINE_NO, RECEIVED_AT, TIMESTAMP, TRANSACTION_ID,
 )
-from txnscope.sources.sinks import new_output_path, output_root, reuse_or_write, write_report, write_stage
+from txnscope.sources.sinks import checkpointed, new_output_path, output_root, reuse_or_write, write_report, write_stage
 from txnscope.sources.tables import expected_names
 
-log = logging.getLogger(__name__)
 FOLDS = 3
 
 
@@ -41,10 +40,14 @@ class TrainingContext:
     table: DataFrame  # id, label, split and feature columns
     spec: FeatureSpec
     counts: dict[int, int]  # training rows per class
+    scaling: dict[str, tuple[float, float]]  # stored mean and scale of numeric features
 
     def rows(self, split: str) -> DataFrame:
         return self.table.where(F.col("split") == split)
 
+    def fit(self, cand: models.Candidate, rows: DataFrame, progress: str | None = None) -> PipelineModel:
+        return models.fit(cand, rows, self.spec, self.counts, self.scaling, progress)
+
 
 def training_context(spark: SparkSession, data_dir: str) -> TrainingContext:
     """Split labelled feature rows by time, fit the feature spec on train and write the table."""
@@ -57,13 +60,8 @@ def training_context(spark: SparkSession, data_dir: str) -> TrainingContext:
     spec = FeatureSpec.from_json(spec_rows.first()["spec"])
     table = reuse_or_write(spark, "training_table", key, lambda: apply_feature_spec(split, spec))
     counts = {int(r[0]): int(r[1]) for r in table.where(F.col("split") == "train").groupBy(LABEL).count().collect()}
-    return TrainingContext(table, spec, counts)
-
-
-def _fit_and_score(ctx: TrainingContext, cand: models.Candidate, train: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    model = models.fit(cand, train, ctx.spec, ctx.counts)
-    models.save(spark, model, ctx.spec, path)
-    return models.probability(model, ctx.rows("validation"))
+    scaling = {r["column_name"]: (r["mean"] or 0.0, r["scale"]) for r in fit_standard_scaler(spark, data_dir).collect()}
+    return TrainingContext(table, spec, counts, scaling)
 
 
 def candidate_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -72,9 +70,12 @@ def candidate_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def train_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Fit candidate ``name`` on all training rows, save it, and score the validation rows."""
+    """Fit candidate ``name`` on all training rows, save it, and score the validation rows. A stopped boosting fit goes on."""
     ctx = training_context(spark, data_dir)
-    return _fit_and_score(ctx, models.candidate(name), ctx.rows("train"), candidate_path(spark, data_dir, name), spark)
+    path = candidate_path(spark, data_dir, name)
+    model = ctx.fit(models.candidate(name), ctx.rows("train"), path)
+    models.save(spark, model, ctx.spec, path)
+    return models.probability(model, ctx.rows("validation"))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,28 +103,37 @@ def train_boosted_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_candidate(spark, data_dir, "boosted_unweighted")
 
 
-def leaderboard(spark: SparkSession, ctx: TrainingContext) -> DataFrame:
-    """Fit every candidate on the 30% comparison sample and rank on validation."""
-    sample_ids = exact_sample(ctx.rows("train").select(TRANSACTION_ID))
-    sample = write_stage(ctx.rows("train").join(sample_ids, TRANSACTION_ID, "left_semi"), new_output_path(spark, "comparison_sample"))
+def _side_by_side(spark: SparkSession, job: Callable, inputs: list) -> list:
+    """``job`` of every input, in order; Spark runs their tasks side by side."""
+    with ThreadPoolExecutor(max(1, min(len(inputs), spark.sparkContext.defaultParallelism))) as pool:
+        return list(pool.map(job, inputs))
+
+
+def leaderboard(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> DataFrame:
+    """Fit every candidate on the 30% comparison sample and rank on validation. Finished candidates are kept if it stops."""
+    key = fingerprint(spark, data_dir)
+
+    def sampled() -> DataFrame:
+        return ctx.rows("train").join(exact_sample(ctx.rows("train").select(TRANSACTION_ID)), TRANSACTION_ID, "left_semi")
+
+    sample = reuse_or_write(spark, "comparison_rows", key, sampled)
 
-    def evaluate_candidate(cand: models.Candidate):
-        model = models.fit(cand, sample, ctx.spec, ctx.counts)
-        scored = models.probability(model, ctx.rows("validation"), (TRANSACTION_ID, LABEL))
-        r = metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()
-        t = metrics.threshold_metrics(scored, LABEL, "fraud_probability", 0.5).first()
-        log.info("candidate %s: roc %s, pr %s, f1 %s", cand.name, r["roc_auc"], r["average_precision"], t["f1"])
-        return (cand.name, r["roc_auc"], r["average_precision"], t["f1"])
+    def judged(cand: models.Candidate) -> DataFrame:
+        model = ctx.fit(cand, sample, f"{candidate_path(spark, data_dir, cand.name)}-sample")
+        scored = checkpointed(models.probability(model, ctx.rows("validation"), (TRANSACTION_ID, LABEL)))
+        ranked = metrics.ranking_metrics(scored, LABEL, "fraud_probability").select("roc_auc", F.col("average_precision").alias("pr_auc"))
+        # Both are single rows.
+        return ranked.crossJoin(metrics.threshold_metrics(scored, LABEL, "fraud_probability", 0.5).select("f1"))
 
-    rows = list(_pool(len(models.CANDIDATES), spark).map(evaluate_candidate, models.CANDIDATES))
-    board = spark.createDataFrame(rows, "model string, roc_auc double, pr_auc double, f1 double")
+    found = _side_by_side(spark, lambda c: reuse_or_write(spark, f"judged-{c.name}", key, lambda: judged(c)).first(), list(models.CANDIDATES))
+    board = spark.createDataFrame([(c.name, *row) for c, row in zip(models.CANDIDATES, found, strict=True)], "model string, roc_auc double, pr_auc double, f1 double")
     write_report(board, new_output_path(spark, "leaderboard"))
     return board
 
 
 def shared_leaderboard(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> DataFrame:
     """The leaderboard for these inputs, computed once and read back by later jobs."""
-    return reuse_or_write(spark, "leaderboard", fingerprint(spark, data_dir), lambda: leaderboard(spark, ctx))
+    return reuse_or_write(spark, "leaderboard", fingerprint(spark, data_dir), lambda: leaderboard(spark, data_dir, ctx))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +141,6 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_leaderboard(spark, data_dir, training_context(spark, data_dir))
 
 
-def _pool(jobs: int, spark: SparkSession):
-    """A thread pool for independent fits; Spark schedules their jobs side by side."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    return ThreadPoolExecutor(max_workers=max(1, min(jobs, spark.sparkContext.defaultParallelism)))
-
-
 def best_of(board: DataFrame) -> DataFrame:
     """The candidate with the highest validation PR AUC, ties by name."""
     return board.orderBy(F.desc_nulls_last("pr_auc"), F.asc("model")).limit(1).select("model", "pr_auc")
@@ -154,45 +157,49 @@ def stratified_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
     return ranked.withColumn("_fold", F.pmod(F.col("_pos"), F.lit(folds)).cast("int")).drop("_pos")
 
 
-def tune(spark: SparkSession, ctx: TrainingContext, winner: str) -> tuple[DataFrame, models.Candidate]:
-    """Search the winner's grid by mean 3-fold average precision; returns the trials and the choice."""
-    base = models.candidate(winner)
-    grid = models.search_grid(base)
-    folded = write_stage(stratified_folds(ctx.rows("train")), new_output_path(spark, "folds"))
-    def fold_ap(cand: models.Candidate, k: int):
-        model = models.fit(cand, folded.where(F.col("_fold") != k), ctx.spec, ctx.counts)
-        scored = models.probability(model, folded.where(F.col("_fold") == k), (TRANSACTION_ID, LABEL))
-        return metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()["average_precision"]
-
-    # Every (setting, fold) fit is independent; submitting them together keeps the cluster busy.
-    pairs = [(i, k) for i in range(len(grid)) for k in range(FOLDS)] if len(grid) > 1 else []
-    aps = list(_pool(len(pairs), spark).map(lambda ik: fold_ap(grid[ik[0]], ik[1]), pairs))
-    trials = []
-    for i, cand in enumerate(grid):
-        mine = [ap for (j, _), ap in zip(pairs, aps) if j == i]
-        trials.append((cand, sum(a for a in mine if a is not None) / len(mine) if mine else None))
-    def rank(t):
-        cand, ap = t
-        return (-(ap if ap is not None else -1.0), cand.trees, cand.depth if cand.depth is not None else models.MAX_DEPTH + 1)
-    chosen = min(trials, key=rank)[0]
+def tune(spark: SparkSession, data_dir: str, ctx: TrainingContext, winner: str) -> DataFrame:
+    """Search the winner's grid by mean 3-fold average precision; one row per setting, with the choice marked.
+
+    Settings that differ only in their number of trees share one fit per fold, judged after each of those numbers.
+    The scores of each fit are kept as soon as it is done, so a stopped search goes on.
+    """
+    grid, key = models.search_grid(models.candidate(winner)), fingerprint(spark, data_dir)
+    folded = reuse_or_write(spark, "folds", key, lambda: stratified_folds(ctx.rows("train")))
+    fits: dict[models.Candidate, list[models.Candidate]] = {}
+    for cand in grid if len(grid) > 1 else []:
+        fits.setdefault(replace(cand, trees=0), []).append(cand)
+
+    def judged(task: tuple[int, int]) -> dict[tuple[models.Candidate, int], float]:
+        number, fold = task
+        settings = sorted(list(fits.values())[number], key=lambda c: c.trees)
+
+        def scores() -> DataFrame:
+            name = f"{winner}-{number}-{fold}"
+            model = ctx.fit(settings[-1], folded.where(F.col("_fold") != fold), f"{candidate_path(spark, data_dir, name)}-fold")
+            rows = []
+            for cand in settings:
+                part = model if cand == settings[-1] else models.shortened(model, cand.trees)
+                scored = models.probability(part, folded.where(F.col("_fold") == fold), (TRANSACTION_ID, LABEL))
+                rows.append((cand.trees, metrics.ranking_metrics(scored, LABEL, "fraud_probability").first()["average_precision"]))
+            return spark.createDataFrame(rows, "trees int, ap double")
+
+        found = {r["trees"]: r["ap"] for r in reuse_or_write(spark, f"tuned-{winner}-{number}-{fold}", key, scores).collect()}
+        return {(cand, fold): found[cand.trees] or 0.0 for cand in settings}
+
+    tasks = [(number, fold) for number in range(len(fits)) for fold in range(FOLDS)]
+    found = {k: ap for part in _side_by_side(spark, judged, tasks) for k, ap in part.items()}
+    means = {cand: sum(found[cand, k] for k in range(FOLDS)) / FOLDS if found else None for cand in grid}
+    chosen = min(grid, key=lambda c: (-(means[c] or 0.0), c.trees, c.depth or models.MAX_DEPTH + 1))
     rows = []
-    for cand, ap in trials:
-        uses_trees = cand.kind != "logistic"
-        rows.append((
-            cand.trees if uses_trees else None,
-            cand.depth if uses_trees else None,
-            cand.rate if cand.kind == "gbt" else None,
-            cand.c if cand.kind == "logistic" else None,
-            ap,
-            cand == chosen,
-        ))
-    out = spark.createDataFrame(rows, "trees int, depth int, rate double, c double, mean_ap double, chosen boolean")
-    return out, chosen
+    for cand in grid:
+        trees, depth = (None, None) if cand.kind == "logistic" else (cand.trees, cand.depth)
+        rows.append((trees, depth, cand.rate if cand.kind == "gbt" else None, cand.c if cand.kind == "logistic" else None, means[cand], cand == chosen))
+    return spark.createDataFrame(rows, "trees int, depth int, rate double, c double, mean_ap double, chosen boolean")
 
 
 def shared_tuning(spark: SparkSession, data_dir: str, ctx: TrainingContext, winner: str) -> tuple[DataFrame, models.Candidate]:
     """The tuning trials for these inputs and winner, computed once; returns them and the chosen setting."""
-    trials = reuse_or_write(spark, f"tuning-{winner}", fingerprint(spark, data_dir), lambda: tune(spark, ctx, winner)[0])
+    trials = reuse_or_write(spark, f"tuning-{winner}", fingerprint(spark, data_dir), lambda: tune(spark, data_dir, ctx, winner))
     row = trials.where("chosen").first()
     base = models.candidate(winner)
     chosen = replace(
@@ -210,46 +217,37 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/models/fraud_model-{fingerprint(spark, data_dir)}"
 
 
-def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the leaderboard winner, refit it on all training rows and save it with its encoders."""
-    ctx = training_context(spark, data_dir)
+def tuned_model(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> DataFrame:
+    """Tune the leaderboard's winner, refit it on all training rows and save it for scoring; returns the trials."""
     winner = best_of(shared_leaderboard(spark, data_dir, ctx)).first()["model"]
     trials, chosen = shared_tuning(spark, data_dir, ctx, winner)
-    model = models.fit(chosen, ctx.rows("train"), ctx.spec, ctx.counts)
-    models.save(spark, model, ctx.spec, new_output_path(spark, "models/tuned"))
+    path = model_path(spark, data_dir)
+    try:
+        models.load(spark, path)
+    except FileNotFoundError:
+        models.save(spark, ctx.fit(chosen, ctx.rows("train"), path), ctx.spec, path)
     return trials
 
 
+def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the leaderboard winner, refit it on all training rows and save it with its encoders."""
+    return tuned_model(spark, data_dir, training_context(spark, data_dir))
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean training log loss after each round of the unweighted boosted model, which is trained if none is saved."""
-    ctx = training_context(spark, data_dir)
-    train = ctx.rows("train")
-    path = candidate_path(spark, data_dir, "boosted_unweighted")
-    try:
-        model, _ = models.load(spark, path)
-    except FileNotFoundError:
-        model = models.fit(models.candidate("boosted_unweighted"), train, ctx.spec, ctx.counts)
-        models.save(spark, model, ctx.spec, path)
-    gbt = model.stages[-1]
-    assert isinstance(gbt, GBTClassificationModel)
-    assembled = VectorAssembler(inputCols=ctx.spec.features, outputCol="features", handleInvalid="keep").transform(
-        train.withColumn(LABEL, F.col(LABEL).cast("double")).withColumn(models.WEIGHT, F.lit(1.0))
-    )
-    # MLlib reports twice the logistic loss of its {-1, 1} margin; halve it.
-    losses = gbt.evaluateEachIteration(assembled)
-    return spark.createDataFrame([(i + 1, float(v) / 2) for i, v in enumerate(losses)], "round int, loss double")
+    """Mean training log loss after each round of the unweighted boosted model, kept from its training.
+
+    If that model was not trained, or not to its end, it is trained first.
+    """
+    ctx, cand = training_context(spark, data_dir), models.candidate("boosted_unweighted")
+    return models.boosted_trees(cand, ctx.rows("train"), ctx.spec, ctx.counts, candidate_path(spark, data_dir, cand.name)).select("round", "loss")
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, select, tune, refit, save, and report the saved model on the test split."""
     ctx = training_context(spark, data_dir)
-    board = shared_leaderboard(spark, data_dir, ctx)
-    winner = best_of(board).first()["model"]
-    _, chosen = shared_tuning(spark, data_dir, ctx, winner)
-    model = models.fit(chosen, ctx.rows("train"), ctx.spec, ctx.counts)
-    path = model_path(spark, data_dir)
-    models.save(spark, model, ctx.spec, path)
-    saved, spec = models.load(spark, path)
+    tuned_model(spark, data_dir, ctx)
+    saved, _ = models.load(spark, model_path(spark, data_dir))
     test = models.probability(saved, ctx.rows("test"), (TRANSACTION_ID, LABEL))
     report = metrics.evaluate(test, LABEL, "fraud_probability", 0.5)
     write_report(report, new_output_path(spark, "model_metrics"))
@@ -286,8 +284,7 @@ def score_batch(
 def save_candidate(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
     """Fit candidate ``name`` on all training rows and save it under ``path``, or as the model that scoring loads."""
     ctx = training_context(spark, data_dir)
-    model = models.fit(models.candidate(name), ctx.rows("train"), ctx.spec, ctx.counts)
-    return models.save(spark, model, ctx.spec, path or model_path(spark, data_dir))
+    return models.save(spark, ctx.fit(models.candidate(name), ctx.rows("train")), ctx.spec, path or model_path(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
