@@ -20,10 +20,10 @@ import numpy as np
 import pandas as pd
 from pyspark import __version__ as spark_version
 from pyspark.errors import AnalysisException
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscope.operators.ensembles import BoostedModel, load_ensemble
 from txnscope.sources.sinks import add_entry, checkpointed, new_output_path, newest_entry, write_stage
 
 BINS = 64
@@ -68,7 +68,7 @@ class Tree:
 def bin_edges(rows: DataFrame, features: list[str]) -> list[list[float]]:
     """Upper ends of each feature's bins but the last, from approximate quantiles; none for a constant."""
     shares = [k / (BINS - 1) for k in range(BINS - 1)]
-    found = rows.agg(*[F.percentile_approx(c, shares, 10_000).alias(f"q{k}") for k, c in enumerate(features)], *[F.max(c).alias(f"m{k}") for k, c in enumerate(features)]).first()
+    found = rows.agg(*[F.percentile_approx(c, shares, 1_000).alias(f"q{k}") for k, c in enumerate(features)], *[F.max(c).alias(f"m{k}") for k, c in enumerate(features)]).first()
     return [sorted({x for x in found[f"q{k}"] or [] if x < found[f"m{k}"]}) for k in range(len(features))]
 
 
@@ -272,7 +272,7 @@ def boost(
     return trees.select("round", "loss", "nodes")
 
 
-def as_model(trees: DataFrame, features: int) -> GBTClassificationModel:
+def as_model(trees: DataFrame, features: int) -> BoostedModel:
     """The trees as an MLlib model, written in its file format and loaded from there."""
     spark = trees.sparkSession
     path, count = new_output_path(spark, "models/boosted"), trees.count()
@@ -286,4 +286,4 @@ def as_model(trees: DataFrame, features: int) -> GBTClassificationModel:
     each = trees.select(number.alias("_1"), F.lit(described("regression.DecisionTreeRegressionModel")).alias("_2"), F.lit(1.0).alias("_3"))
     each.coalesce(1).write.parquet(f"{path}/treesMetadata")
     trees.select(number.alias("treeID"), F.explode(F.from_json("nodes", NODES)).alias("nodeData")).write.parquet(f"{path}/data")
-    return GBTClassificationModel.load(path)
+    return load_ensemble(path, BoostedModel)

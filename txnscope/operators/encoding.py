@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txnscope.functions.text import sanitize_name
+from txnscope.operators.ranking import global_position
+from txnscope.sources.sinks import checkpointed
 
 NULL_CLASS = "nan"
 
@@ -75,3 +77,17 @@ def fit_scaler(train: DataFrame, cols: list[str]) -> DataFrame:
     ]))
     out = agg.select(rows.alias("r")).select("r.*")
     return out.withColumn("scale", F.when((F.col("std") == 0) | F.col("std").isNull(), F.lit(1.0)).otherwise(F.col("std")))
+
+
+def active_levels(df: DataFrame, vocab: DataFrame, cols: list[str], key: str) -> DataFrame:
+    """Sparse dummies of every level in ``vocab``: the ``key``, the ``width`` of all dummies, and the numbers of the ``active`` ones.
+
+    Levels are numbered from 0 in order of column and value. They are joined to the rows, so their number has no
+    limit. Nulls and unknown levels have no active dummy.
+    """
+    numbered = checkpointed(global_position(vocab.select("column_name", "value"), [F.col("column_name").asc(), F.col("value").asc()], "number"))
+    width, out = numbered.count(), df.select(key, *cols)
+    for k, c in enumerate(cols):
+        levels = numbered.where(F.col("column_name") == c).select(F.col("value").alias(c), (F.col("number") - 1).cast("int").alias(f"_{k}"))
+        out = out.join(levels, c, "left")
+    return out.select(key, F.lit(width).alias("width"), F.array_sort(F.array_compact(F.array(*[f"_{k}" for k in range(len(cols))]))).alias("active"))

@@ -64,6 +64,16 @@ def threshold_metrics(df: DataFrame, label: str = LABEL, score: str = "score", t
     )
 
 
+def best_threshold(df: DataFrame, label: str = LABEL, score: str = "score") -> DataFrame:
+    """One row with the ``threshold`` of the highest ``f1`` among all distinct scores, the highest on ties; none without labelled rows."""
+    rows = _labelled(df, label, score)
+    counts = rows.groupBy(F.col(score).cast("double").alias("threshold")).agg(F.count_if(F.col(label) == 1).alias("p"), F.count("*").alias("n"))
+    positives = rows.where(F.col(label) == 1).count()
+    flagged = prefix_sums(counts, [F.col("threshold").desc()], {"tp": F.col("p"), "flagged": F.col("n")})
+    f1 = 2 * F.col("tp") / (F.col("flagged") + F.lit(positives)).cast("double")
+    return flagged.select("threshold", f1.alias("f1")).orderBy(F.desc("f1"), F.desc("threshold")).limit(1)
+
+
 def evaluate(df: DataFrame, label: str = LABEL, score: str = "score", threshold: float = 0.5) -> DataFrame:
     """The one-row report: ROC_AUC, PR_AUC, Precision, Recall, F1."""
     r = ranking_metrics(df, label, score)

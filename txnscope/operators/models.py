@@ -7,9 +7,10 @@ produced its inputs, so scoring replays exactly the training projection.
 
 from __future__ import annotations
 
+import json
 import random
 import uuid
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,8 +21,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from txnscope.operators.boosting import Growth, as_model, boost
+from txnscope.operators.ensembles import load_ensemble, load_pipeline
 from txnscope.operators.feature_table import FeatureSpec
 from txnscope.schema import LABEL, SEED, TRANSACTION_ID
 from txnscope.sources.sinks import add_entry, new_output_path, newest_entry
@@ -42,7 +45,6 @@ class Candidate:
     leaves: int | None = None
     c: float = 1.0
     max_iter: int = 3000
-    params: dict = field(default_factory=dict)
 
 
 # Engine limit on tree depth; stands for "unlimited".
@@ -114,7 +116,7 @@ def fit(
     # A fresh model carries its training summary, with the training rows' plan, into every task that scores; the saved one does not.
     path = new_output_path(train.sparkSession, "models/fitted")
     pipeline.fit(rows).write().save(path)
-    return PipelineModel.load(path)
+    return load_pipeline(path)
 
 
 def shortened(model: PipelineModel, trees: int) -> PipelineModel:
@@ -129,7 +131,7 @@ def shortened(model: PipelineModel, trees: int) -> PipelineModel:
     spark.read.text(f"{whole}/metadata").select(about).write.text(f"{path}/metadata")
     spark.read.parquet(f"{whole}/treesMetadata").where(F.col("_1") < trees).coalesce(1).write.parquet(f"{path}/treesMetadata")
     spark.read.parquet(f"{whole}/data").where(F.col("treeID") < trees).write.parquet(f"{path}/data")
-    return PipelineModel([*before, type(learner).load(path)])
+    return PipelineModel([*before, load_ensemble(path, type(learner))])
 
 
 def probability(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (TRANSACTION_ID,)) -> DataFrame:
@@ -144,11 +146,11 @@ def probability(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (TR
     return out.select(*cols, vector_to_array("probability")[1].alias("fraud_probability"))
 
 
-def save(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str) -> str:
-    """Add the pipeline and its feature spec to the versions under ``path``; ``load`` reads the newest."""
+def save(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str, cand: Candidate) -> str:
+    """Add the pipeline, its feature spec and its settings to the versions under ``path``; ``load`` reads the newest."""
     version = uuid.uuid4().hex[:12]
     model.write().save(f"{path}/{version}")
-    add_entry(spark, f"{path}/versions", version=version, spec=spec.to_json())
+    add_entry(spark, f"{path}/versions", version=version, spec=spec.to_json(), setting=json.dumps(asdict(cand)))
     return path
 
 
@@ -158,7 +160,30 @@ def load(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureSpec]:
         saved = newest_entry(spark, f"{path}/versions")
     except AnalysisException as err:
         raise FileNotFoundError(f"no saved model at {path}") from err
-    return PipelineModel.load(f"{path}/{saved['version']}"), FeatureSpec.from_json(saved["spec"])
+    return load_pipeline(f"{path}/{saved['version']}"), FeatureSpec.from_json(saved["spec"])
+
+
+def saved_setting(spark: SparkSession, path: str) -> Candidate:
+    """The kind and settings of the model saved last under ``path``; a missing model raises ``FileNotFoundError``."""
+    try:
+        return Candidate(**json.loads(newest_entry(spark, f"{path}/versions")["setting"]))
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no saved model at {path}") from err
+
+
+def explain(model: PipelineModel, rows: DataFrame, means: dict[str, float], key: str = TRANSACTION_ID, most: int = 3) -> DataFrame:
+    """The features that raise each row's probability most: ``key``, ``rank``, ``feature``, ``effect`` and ``fraud_probability``.
+
+    ``rows`` has the key, the features named in ``means``, and ``fraud_probability``. A feature's effect is what the
+    probability loses when that feature alone takes its mean. Only effects above 0 count, ties go by name.
+    """
+    names = sorted(means)
+    changed = rows.withColumn("_changed", F.explode(F.lit(names)))
+    changed = changed.withColumns({c: F.when(F.col("_changed") == c, F.lit(means[c])).otherwise(F.col(c)) for c in names})
+    was = changed.withColumnRenamed("fraud_probability", "_was")
+    effects = probability(model, was, (key, "_changed", "_was")).withColumn("effect", F.col("_was") - F.col("fraud_probability")).where("effect > 0")
+    ranked = effects.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("effect"), "_changed")))
+    return ranked.where(F.col("rank") <= most).select(key, "rank", F.col("_changed").alias("feature"), "effect", F.col("_was").alias("fraud_probability"))
 
 
 def feature_importance(model: PipelineModel, spec: FeatureSpec) -> dict[str, float]:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txnscope.schema import CUSTOMER_ID, TIMESTAMP
+from txnscope.sources.sinks import checkpointed
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -113,7 +114,8 @@ def _frame_method(df: DataFrame, specs, key: str, ts: str) -> DataFrame:
 
 def _events_method(df: DataFrame, specs, key: str, ts: str, bucket_us: int) -> DataFrame:
     cols = df.columns
-    base = df.withColumn("_t", F.unix_micros(F.col(ts)))
+    # The events are built from several passes over the rows; written once, the rows are not prepared again for each.
+    base = checkpointed(df).withColumn("_t", F.unix_micros(F.col(ts)))
     ok = F.col(key).isNotNull() & F.col("_t").isNotNull()
     valid = base.where(ok)
     skipped = base.where(~ok | ok.isNull()).select(*cols, *[_output(s, F.lit(None)) for s in specs])

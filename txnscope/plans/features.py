@@ -11,7 +11,7 @@ from txnscope.operators.feature_table import apply_feature_spec, fit_feature_spe
 from txnscope.operators.ranking import global_position
 from txnscope.operators.windows import trailing_features
 from txnscope.plans.inputs import fingerprint, prepared
-from txnscope.schema import CATEGORY_COLUMNS, CUSTOMER_ID, DERIVED_NUMERIC_FEATURES, LABEL, NUMERIC_INPUTS, TIMESTAMP, TIME_FEATURES, TRANSACTION_ID, WINDOW_FEATURES
+from txnscope.schema import CATEGORY_COLUMNS, CUSTOMER_ID, DEVICE_ID, DERIVED_NUMERIC_FEATURES, IP_ADDRESS, LABEL, NUMERIC_INPUTS, TIMESTAMP, TIME_FEATURES, TRANSACTION_ID, WINDOW_FEATURES
 from txnscope.sources.sinks import checkpointed, new_output_path, reuse_or_write, write_stage
 
 
@@ -27,8 +27,9 @@ def amount_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_trailing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer trailing counts, mean amount and distinct devices and addresses."""
-    df = trailing_features(prepared(spark, data_dir))
-    return df.select(TRANSACTION_ID, CUSTOMER_ID, TIMESTAMP, *WINDOW_FEATURES)
+    columns = [TRANSACTION_ID, CUSTOMER_ID, TIMESTAMP]
+    df = trailing_features(prepared(spark, data_dir).select(*columns, "amount_usd", DEVICE_ID, IP_ADDRESS))
+    return df.select(*columns, *WINDOW_FEATURES)
 
 
 def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(TRANSACTION_ID, "split", *dummies)
 
 
+def one_hot_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse dummies of every payment, with all category levels of the training rows."""
+    return encoding.active_levels(prepared(spark, data_dir), category_vocabulary(spark, data_dir), list(CATEGORY_COLUMNS), TRANSACTION_ID)
+
+
 SCALED_COLUMNS = list(NUMERIC_INPUTS) + list(DERIVED_NUMERIC_FEATURES)
 
 

@@ -27,7 +27,7 @@ from txnscope.operators.splitting import exact_sample, seeded_hash
 from txnscope.plans.features import fit_standard_scaler, labelled_split
 from txnscope.plans.inputs import dictionary, fingerprint, fixes, inbox_payments, raw_payments
 from txnscope.schema import (
-    BATCH_FILE, CATEGORY_COLUMNS, CUSTOMER_ID, DEVICE_ID, IDENTIFIERS, IP_ADDRESS, LABEL, LINE_NO, RECEIVED_AT, TIMESTAMP, TRANSACTION_ID,
+    BATCH_FILE, CATEGORY_COLUMNS, IDENTIFIERS, LABEL, LINE_NO, METADATA_COLUMNS, RECEIVED_AT, TIMESTAMP, TRANSACTION_ID,
 )
 from txnscope.sources.sinks import checkpointed, new_output_path, output_root, reuse_or_write, write_report, write_stage
 from txnscope.sources.tables import expected_names
@@ -74,7 +74,7 @@ def train_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ctx = training_context(spark, data_dir)
     path = candidate_path(spark, data_dir, name)
     model = ctx.fit(models.candidate(name), ctx.rows("train"), path)
-    models.save(spark, model, ctx.spec, path)
+    models.save(spark, model, ctx.spec, path, models.candidate(name))
     return models.probability(model, ctx.rows("validation"))
 
 
@@ -225,7 +225,7 @@ def tuned_model(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> Dat
     try:
         models.load(spark, path)
     except FileNotFoundError:
-        models.save(spark, ctx.fit(chosen, ctx.rows("train"), path), ctx.spec, path)
+        models.save(spark, ctx.fit(chosen, ctx.rows("train"), path), ctx.spec, path, chosen)
     return trials
 
 
@@ -269,22 +269,27 @@ def score_batch(
     but are not scored. Raises ``MissingColumnsError`` for a batch that lacks
     dictionary columns and ``FileNotFoundError`` when no model is saved.
     """
-    require_columns(batch, expected)
     model, spec = models.load(spark, path)
+    table = scoring_table(batch, history, fixes_map, expected, spec)
+    return metrics.flag_predictions(models.probability(model, table, METADATA_COLUMNS), "fraud_probability", threshold)
+
+
+def scoring_table(batch: DataFrame, history: DataFrame | None, fixes_map: dict, expected: list[str], spec: FeatureSpec) -> DataFrame:
+    """Metadata and model features of every payment in a landed batch that passes the gate."""
+    require_columns(batch, expected)
     new = prepare(batch.drop(LABEL), fixes_map).withColumn(LABEL, F.lit(None).cast("int")).withColumn("_new", F.lit(True))
     rows = new
     if history is not None:
         rows = new.unionByName(history.withColumn("_new", F.lit(False)), allowMissingColumns=True)
     feats = derive_features(rows).where(F.col("_new"))
-    table = apply_feature_spec(feats, spec, keep=(TRANSACTION_ID, CUSTOMER_ID, DEVICE_ID, IP_ADDRESS, TIMESTAMP))
-    scored = models.probability(model, table, (TRANSACTION_ID, CUSTOMER_ID, DEVICE_ID, IP_ADDRESS, TIMESTAMP))
-    return metrics.flag_predictions(scored, "fraud_probability", threshold)
+    return apply_feature_spec(feats, spec, keep=METADATA_COLUMNS)
 
 
 def save_candidate(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
     """Fit candidate ``name`` on all training rows and save it under ``path``, or as the model that scoring loads."""
     ctx = training_context(spark, data_dir)
-    return models.save(spark, ctx.fit(models.candidate(name), ctx.rows("train")), ctx.spec, path or model_path(spark, data_dir))
+    cand = models.candidate(name)
+    return models.save(spark, ctx.fit(cand, ctx.rows("train")), ctx.spec, path or model_path(spark, data_dir), cand)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from txnscope.functions.parse import parse_iso_timestamp, parse_plain_decimal, f
 from txnscope.operators import cleaning, schema_checks
 from txnscope.plans.inputs import dictionary, fixes, inbox_payments, raw_payments
 from txnscope.schema import BATCH_FILE, LABEL, NUMERIC_INPUTS, TIMESTAMP, TRANSACTION_ID
-from txnscope.sources.sinks import new_output_path, write_stage
+from txnscope.sources.sinks import new_output_path, replace_stage, write_stage
 from txnscope.sources.tables import expected_names, read_dictionary as dictionary_columns
 from txnscope.sources.tables import read_transactions as apply_declared_types
 
@@ -132,22 +132,21 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_count(raw_payments(spark, data_dir), fixes(spark, data_dir))
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, expected: list[str], path: str) -> DataFrame:
-    """Gate a landed batch against the expected names, drop the label and write the stage table.
+def ingest_batch(batch: DataFrame, expected: list[str], stage: str) -> DataFrame:
+    """Gate a landed batch against the expected names, drop the label and make it the stage table ``stage``.
 
     Raises ``MissingColumnsError`` (listing the names, sorted) before any job runs.
     """
     schema_checks.require_columns(batch, expected)
-    staged = batch.drop(LABEL)
-    return write_stage(staged, path)
+    return replace_stage(batch.drop(LABEL), stage)
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gated, unlabelled stage table of the landed batch (empty, with a log line, when rejected)."""
+    """The gated, unlabelled batch, which replaces the stage table ``ingested`` (empty, with a log line, when rejected)."""
     batch = raw_payments(spark, data_dir)
     expected = expected_names(dictionary(spark, data_dir))
     try:
-        return ingest_batch(spark, batch, expected, new_output_path(spark, "ingested"))
+        return ingest_batch(batch, expected, "ingested")
     except schema_checks.MissingColumnsError as err:
         log.error("batch rejected; %s", err)
         return batch.drop(LABEL).limit(0)

@@ -64,6 +64,24 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def replace_stage(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the stage table ``name`` and return it read back.
+
+    The new table is written beside the earlier one and becomes current only once it is complete, so readers never
+    see half of it. Earlier versions are not removed.
+    """
+    spark = df.sparkSession
+    path = new_output_path(spark, f"stages/{name}")
+    table = write_stage(df, path)
+    add_entry(spark, f"{output_root(spark)}/current/{name}", path=path)
+    return table
+
+
+def current_stage(spark: SparkSession, name: str) -> DataFrame:
+    """The stage table ``name`` as last replaced; ``AnalysisException`` if there is none."""
+    return spark.read.parquet(newest_entry(spark, f"{output_root(spark)}/current/{name}")["path"])
+
+
 def write_report(df: DataFrame, path: str) -> str:
     """Write a small aggregate as one headered CSV file; returns the folder."""
     df.coalesce(1).write.option("header", True).csv(path)
