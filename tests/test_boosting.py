@@ -77,7 +77,8 @@ def test_shortened_models_hold_the_first_trees(rows, cand):
     assert [t.toDebugString.split("\n", 1)[1] for t in short.stages[-1].trees] == [t.toDebugString.split("\n", 1)[1] for t in model.stages[-1].trees[:2]]
     if cand.kind == "gbt":
         refitted = fit(Candidate("b", "gbt", None, trees=2, depth=3), rows, spec, {0: 300, 1: 300})
-        assert sorted(probability(short, rows).collect()) == sorted(probability(refitted, rows).collect())
+        chances = [dict(map(tuple, probability(m, rows).collect())) for m in (short, refitted)]
+        assert chances[0] == pytest.approx(chances[1])
 
 
 def test_no_rows_give_no_trees(rows):

@@ -23,8 +23,8 @@ MISSING_ID = "missing_id"
 DUPLICATE = "duplicate"
 REASONS = (BAD_TIMESTAMP, MISSING_ID, DUPLICATE)
 
-# A corrections lookup is a small list of known typos; refuse anything that is not.
-MAX_CORRECTIONS = 10_000
+#: Up to so many corrections are written into the plan as literals; longer lists are joined.
+LITERAL_CORRECTIONS = 1_000
 
 
 def text_columns(df: DataFrame, exclude: tuple[str, ...] = (BATCH_FILE,)) -> list[str]:
@@ -43,17 +43,14 @@ def normalize_text_fields(df: DataFrame, exclude: tuple[str, ...] = (BATCH_FILE,
     return staged.select(*[nullify_sentinels(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def corrections_map(corrections: DataFrame) -> dict[str, dict[str, str]]:
-    """Collect the whole-value corrections into ``{column: {wrong: right}}`` (size checked)."""
-    rows = (
-        corrections.select("column_name", "wrong_value", "right_value")
-        .dropDuplicates(["column_name", "wrong_value"])
-        .limit(MAX_CORRECTIONS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CORRECTIONS:
-        raise ValueError(f"more than {MAX_CORRECTIONS} value corrections")
-    out: dict[str, dict[str, str]] = {}
+def corrections_map(corrections: DataFrame) -> dict[str, dict[str, str] | DataFrame]:
+    """The whole-value corrections of each column: ``{wrong: right}``, or a table of ``wrong`` and ``right`` if there are many."""
+    known = corrections.select("column_name", "wrong_value", "right_value").dropDuplicates(["column_name", "wrong_value"])
+    rows = known.limit(LITERAL_CORRECTIONS + 1).collect()
+    if len(rows) > LITERAL_CORRECTIONS:
+        table = lambda c: known.where(F.col("column_name") == c).select(F.col("wrong_value").alias("wrong"), F.col("right_value").alias("right"))
+        return {r["column_name"]: table(r["column_name"]) for r in known.select("column_name").distinct().collect()}
+    out: dict[str, dict[str, str] | DataFrame] = {}
     for r in rows:
         out.setdefault(r["column_name"], {})[r["wrong_value"]] = r["right_value"]
     return out
@@ -67,20 +64,28 @@ def correct_value(c: Column, fixes: dict[str, str]) -> Column:
     return F.coalesce(F.element_at(m, c), c)
 
 
-def apply_corrections(df: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
-    return df.withColumns({c: correct_value(F.col(c), m) for c, m in fixes.items() if c in df.columns})
+def apply_corrections(df: DataFrame, fixes: dict[str, dict[str, str] | DataFrame]) -> DataFrame:
+    """Correct whole values of the columns that ``df`` has; see ``corrections_map``."""
+    columns, found = df.columns, {c: m for c, m in fixes.items() if c in df.columns}
+    df = df.withColumns({c: correct_value(F.col(c), m) for c, m in found.items() if isinstance(m, dict)})
+    for c, table in found.items():
+        if isinstance(table, DataFrame):
+            joined = df.join(table, F.col(c) == F.col("wrong"), "left").withColumn(c, F.coalesce("right", c))
+            df = joined.select(*columns)
+    return df
 
 
-def fix_category_values(df: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:
+def fix_category_values(df: DataFrame, fixes: dict[str, dict[str, str] | DataFrame]) -> DataFrame:
     """Profile-time category fixes: channel and tier lower-cased and corrected,
     country upper-cased; sentinels are kept as text."""
-    return df.select(
+    profiled = df.select(
         BATCH_FILE,
         "line_no",
-        correct_value(normalize_text("channel"), fixes.get("channel", {})).alias("channel"),
-        correct_value(normalize_text("kyc_tier"), fixes.get("kyc_tier", {})).alias("kyc_tier"),
+        normalize_text("channel").alias("channel"),
+        normalize_text("kyc_tier").alias("kyc_tier"),
         F.upper(strip_ws("home_country")).alias("home_country"),
     )
+    return apply_corrections(profiled, {c: m for c, m in fixes.items() if c in ("channel", "kyc_tier")})
 
 
 def normalize_and_type(raw: DataFrame, fixes: dict[str, dict[str, str]]) -> DataFrame:

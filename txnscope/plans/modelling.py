@@ -103,7 +103,7 @@ def train_boosted_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_candidate(spark, data_dir, "boosted_unweighted")
 
 
-def _side_by_side(spark: SparkSession, job: Callable, inputs: list) -> list:
+def side_by_side(spark: SparkSession, job: Callable, inputs: list) -> list:
     """``job`` of every input, in order; Spark runs their tasks side by side."""
     with ThreadPoolExecutor(max(1, min(len(inputs), spark.sparkContext.defaultParallelism))) as pool:
         return list(pool.map(job, inputs))
@@ -125,7 +125,7 @@ def leaderboard(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> Dat
         # Both are single rows.
         return ranked.crossJoin(metrics.threshold_metrics(scored, LABEL, "fraud_probability", 0.5).select("f1"))
 
-    found = _side_by_side(spark, lambda c: reuse_or_write(spark, f"judged-{c.name}", key, lambda: judged(c)).first(), list(models.CANDIDATES))
+    found = side_by_side(spark, lambda c: reuse_or_write(spark, f"judged-{c.name}", key, lambda: judged(c)).first(), list(models.CANDIDATES))
     board = spark.createDataFrame([(c.name, *row) for c, row in zip(models.CANDIDATES, found, strict=True)], "model string, roc_auc double, pr_auc double, f1 double")
     write_report(board, new_output_path(spark, "leaderboard"))
     return board
@@ -187,7 +187,7 @@ def tune(spark: SparkSession, data_dir: str, ctx: TrainingContext, winner: str)
         return {(cand, fold): found[cand.trees] or 0.0 for cand in settings}
 
     tasks = [(number, fold) for number in range(len(fits)) for fold in range(FOLDS)]
-    found = {k: ap for part in _side_by_side(spark, judged, tasks) for k, ap in part.items()}
+    found = {k: ap for part in side_by_side(spark, judged, tasks) for k, ap in part.items()}
     means = {cand: sum(found[cand, k] for k in range(FOLDS)) / FOLDS if found else None for cand in grid}
     chosen = min(grid, key=lambda c: (-(means[c] or 0.0), c.trees, c.depth or models.MAX_DEPTH + 1))
     rows = []
@@ -225,7 +225,9 @@ def tuned_model(spark: SparkSession, data_dir: str, ctx: TrainingContext) -> Dat
     try:
         models.load(spark, path)
     except FileNotFoundError:
-        models.save(spark, ctx.fit(chosen, ctx.rows("train"), path), ctx.spec, path, chosen)
+        # Unchanged settings go on from, or take over, what the candidate's own training has fitted on the same rows.
+        progress = candidate_path(spark, data_dir, winner) if chosen == models.candidate(winner) else path
+        models.save(spark, ctx.fit(chosen, ctx.rows("train"), progress), ctx.spec, path, chosen)
     return trials
 
 
