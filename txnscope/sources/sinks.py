@@ -14,11 +14,12 @@ OUTPUT_DIR_CONF = "txnscope.output.dir"
 def output_root(spark: SparkSession) -> str:
     """Shared folder for stage tables, reports and models.
 
-    Uses ``txnscope.output.dir`` when set, else a folder under the checkpoint folder.
+    Uses ``txnscope.output.dir`` when set, else a folder under the checkpoint folder. That is the folder as
+    ``spark.checkpoint.dir`` names it, not the session's own folder in it, so later sessions find what earlier ones left.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = f"{checkpoint_dir(spark).rstrip('/')}/txnscope-output"
+        root = f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/txnscope-output"
         spark.conf.set(OUTPUT_DIR_CONF, root)
     return root.rstrip("/")
 
