@@ -146,11 +146,11 @@ def probability(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = (TR
     return out.select(*cols, vector_to_array("probability")[1].alias("fraud_probability"))
 
 
-def save(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str, cand: Candidate) -> str:
+def save(spark: SparkSession, model: PipelineModel, spec: FeatureSpec, path: str, cand: Candidate | None = None) -> str:
     """Add the pipeline, its feature spec and its settings to the versions under ``path``; ``load`` reads the newest."""
     version = uuid.uuid4().hex[:12]
     model.write().save(f"{path}/{version}")
-    add_entry(spark, f"{path}/versions", version=version, spec=spec.to_json(), setting=json.dumps(asdict(cand)))
+    add_entry(spark, f"{path}/versions", version=version, spec=spec.to_json(), setting=json.dumps(asdict(cand) if cand else {}))
     return path
 
 
