@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from pyspark.sql.window import Window
 
 from txnscope.functions.parse import parse_bool, parse_plain_decimal, with_parsed_timestamp
 from txnscope.functions.text import strip_ws
-from txnscope.schema import BATCH_FILE, CSV_NULL_TOKENS, FLAG_COLUMNS, LINE_NO, RECEIVED_AT, TEXT_NUMERIC_COLUMNS, TIMESTAMP
+from txnscope.schema import BATCH_FILE, CSV_NULL_TOKENS, FLAG_COLUMNS, LANDING_COLUMNS, LINE_NO, RECEIVED_AT, TEXT_NUMERIC_COLUMNS, TIMESTAMP
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,45 +17,39 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered landing CSV files as text, adding the landing columns.
+def read_landed_csv(spark: SparkSession, paths: list[str], header: list[str], columns: list[str]) -> DataFrame:
+    """Read ``columns`` of CSV files that all begin with ``header`` as text, with the landing columns.
 
-    Every value stays a string (types are applied by ``typed_transactions``);
-    doubled quotes are unescaped. ``batch_file`` is the file path,
-    ``received_at`` the file's modification time and ``line_no`` the line's
-    1-based position in its file, taken from a per-file rank of the read order.
+    Values may hold commas, doubled quotes and line breaks. Where the files have no landing columns, ``batch_file`` is the
+    file's path, ``received_at`` its modification time and ``line_no`` the record's position in it, from 1. Of several
+    columns with one name, the first is read.
     """
-    from pyspark.sql.window import Window
-
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-        .withColumn(BATCH_FILE, F.col("_metadata.file_path"))
-        .withColumn(RECEIVED_AT, F.col("_metadata.file_modification_time"))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    # Ranking within one file is bounded by the file's size.
-    w = Window.partitionBy(BATCH_FILE).orderBy("_pos")
-    return raw.withColumn(LINE_NO, F.row_number().over(w).cast("long")).drop("_pos")
+    schema = ", ".join(f"_c{k} string" for k in range(len(header)))
+    raw = spark.read.options(header=True, multiLine=True, escape='"').schema(schema).csv(paths)
+    found = {BATCH_FILE: F.col("_metadata.file_path"), RECEIVED_AT: F.col("_metadata.file_modification_time").cast("string")}
+    found |= {name: F.col(f"_c{header.index(name)}") for name in (*columns, *LANDING_COLUMNS) if name in header}
+    if LINE_NO in found:
+        return raw.select(*[c.alias(name) for name, c in found.items()])
+    rows = raw.select(*[c.alias(name) for name, c in found.items()], F.monotonically_increasing_id().alias("_position"))
+    # A file whose records may span lines is read by one task anyway, so ranking in it makes no larger group.
+    place = F.row_number().over(Window.partitionBy(BATCH_FILE).orderBy("_position"))
+    return rows.withColumn(LINE_NO, place.cast("string")).drop("_position")
+
+
+def null_csv_tokens(df: DataFrame) -> DataFrame:
+    """Text equal to one of ``CSV_NULL_TOKENS`` (exact, case-sensitive, untrimmed) becomes null, except in ``batch_file``."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name != BATCH_FILE]
+    return df.withColumns({name: F.when(~F.col(name).isin(*CSV_NULL_TOKENS), F.col(name)) for name in text})
 
 
 def read_transactions(df: DataFrame) -> DataFrame:
     """Apply standard CSV null tokens and the declared types to landed text.
 
-    A text value equal to one of ``CSV_NULL_TOKENS`` (exact, case-sensitive,
-    untrimmed) becomes null. Then ``amount_usd`` and ``fee`` become doubles,
+    After ``null_csv_tokens``, ``amount_usd`` and ``fee`` become doubles,
     the two flags booleans and ``timestamp`` a UTC instant; other text keeps
     its case and padding, typed columns pass unchanged.
     """
-    exprs = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, StringType) and field.name != BATCH_FILE:
-            c = F.when(~c.isin(*CSV_NULL_TOKENS), c)
-        exprs.append(c.alias(field.name))
-    return typed_transactions(df.select(*exprs))
+    return typed_transactions(null_csv_tokens(df))
 
 
 def typed_transactions(df: DataFrame) -> DataFrame:
@@ -86,4 +81,4 @@ def expected_names(dictionary: DataFrame) -> list[str]:
     return [r[0] for r in read_dictionary(dictionary).select("column_name").collect()]
 
 
-__all__ = ["expected_names", "load_table", "read_dictionary", "read_landed_csv", "read_transactions", "typed_transactions", "LINE_NO"]
+__all__ = ["expected_names", "load_table", "null_csv_tokens", "read_dictionary", "read_landed_csv", "read_transactions", "typed_transactions", "LINE_NO"]
