@@ -1,7 +1,9 @@
 """URL filters, page text, chat formatting and packing on small made-up rows."""
 
+import html
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -75,6 +77,41 @@ def test_wrappers_with_boilerplate_words_keep_the_article():
     assert page_text(f"<body><nav><a>Menu</a><main><p>{story}</p></main></body>") == story.strip()
 
 
+@pytest.mark.parametrize(("source", "text"), [
+    ("<p>See <img src=x> this</p>", "See this"),
+    ("<p>super<wbr>man <big>is</big> <script>x</script>here <button>Share</button>too</p>", "superman is here too"),
+    ("<p title='a > b'>one</p><p class=x\"'>two</p><p>three <unclosed", "one\ntwo\nthree"),
+])
+def test_what_stands_in_a_line_does_not_end_its_block(source, text):
+    assert page_text(source) == text
+
+
+def test_a_notice_beside_the_article_stays_out():
+    story, more, notice = "The story runs on. " * 9, "Its second part. " * 5, "© 2020 Firm. All rights reserved"
+    found = read_page("".join(f"<div><p>{text}</p></div>" for text in (story, more, notice)))
+    assert main_text(found, "/div") == f"{story.strip()}\n{more.strip()}"
+
+
+def test_reading_time_grows_with_the_page():
+    """Each of these took minutes when every broken tag was followed to the end of the page or up to its top."""
+    started = time.monotonic()
+    for broken in ("<a ", '<a b=">"', "<div>", "<!x", "<script></script", "<div></section>"):
+        main_text(read_page(broken * 30_000), "/div/div")
+    assert time.monotonic() - started < 20
+
+
+def test_texts_come_back_from_random_layouts():
+    """Made-up articles, wrapped in random markup that carries no text of its own."""
+    draw = random.Random(5)
+    words = ["plain", "é&<", "x > y", '"quoted"', "line\nbreak", "\xa0wide", "AT&amp;T"]
+    inline = ["{}", "<b>{}</b>", "<span class='note-1'>{}</span>", "<img alt='a > b'>{}", "{}<!-- <p>no</p> -->", "<i>{}<script>no()</script></i>"]
+    for _ in range(200):
+        blocks = [[draw.choice(words) for _ in range(draw.randint(1, 30))] for _ in range(draw.randint(1, 8))]
+        body = "".join(f"<p>{' '.join(draw.choice(inline).format(html.escape(w)) for w in block)}</p>\n" for block in blocks)
+        wrapped = f"<html><head><title>No</title></head><body><nav><a href=x>No</a></nav><article><div>{body}</div></article><footer>No</footer></body></html>"
+        assert page_text(wrapped) == "\n".join(" ".join(" ".join(block).split()) for block in blocks)
+
+
 def test_long_comments_and_teasers_stay_out():
     story = "Words of the story run on."
     comments = f'<ol class="comment-list"><li class="comment"><article><p>{"I disagree. " * 90}</p></article></li></ol>'

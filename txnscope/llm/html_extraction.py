@@ -36,25 +36,29 @@ def best_container(page: Page) -> int:
     return max(range(len(scores)), key=scores.__getitem__)
 
 
-def article_container(page: Page) -> int:
-    """The container of the whole article around the best one.
-
-    That is the enclosing article or main element. From there it is the highest container, up to the outermost such
-    element, that adds mostly running text and no page notice. Without such an element, the search goes up to the page.
-    """
-    totals = [[0, 0, 0] for _ in page.containers]  # characters, those in links, notices
+def container_totals(page: Page) -> list[list[int]]:
+    """For each container with all inside it: its characters, those in links, and its page notices."""
+    totals = [[0, 0, 0] for _ in page.containers]
     for container, text, linked in page.blocks:
         for k, n in enumerate((len(text), linked, PAGE_NOTICE.search(text) is not None)):
             totals[container][k] += n
     for k in range(len(totals) - 1, 0, -1):  # a parent comes before its children
         for j, n in enumerate(totals[k]):
             totals[page.containers[k][0]][j] += n
+    return totals
+
 
+def article_container(page: Page) -> int:
+    """The container of the whole article around the best one.
+
+    That is the enclosing article or main element. From there it is the highest container, up to the outermost such
+    element, that adds mostly running text and no page notice. Without such an element, the search goes up to the page.
+    """
+    totals = container_totals(page)
     around = [best_container(page)]
     while (parent := page.containers[around[-1]][0]) >= 0:
         around.append(parent)
-    tags = [(page.containers[k][1] or "").rpartition("/")[2].partition(".")[0] for k in around]
-    marked = [k for k, tag in enumerate(tags) if tag in ("article", "main")] or [0, len(tags) - 1]
+    marked = [k for k, container in enumerate(around) if page.tag(container) in ("article", "main")] or [0, len(around) - 1]
     chosen = around[marked[0]]
     for wider in around[marked[0] + 1 : marked[-1] + 1]:
         characters, linked, notices = (a - b for a, b in zip(totals[wider], totals[chosen], strict=True))
@@ -63,9 +67,21 @@ def article_container(page: Page) -> int:
     return chosen
 
 
+def containers_at(page: Page, path: str) -> set[int]:
+    """The containers with ``path`` that hold the article: the one with most running text, and its likes.
+
+    Where an article's layout gives it no class of its own, a page notice or a list of links can have the same path.
+    """
+    found, totals = page.at_path(path), container_totals(page)
+    running = lambda k: totals[k][0] - totals[k][1]
+    most = max(found, key=running, default=None)
+    return {k for k in found if k == most or totals[k][0] > 2 * totals[k][1] and not totals[k][2]}
+
+
 def main_text(page: Page, path: str | None) -> str:
-    """The blocks under every container with ``path``, one per line; under the page's own article if there is none."""
-    chosen = {k for k, (_, own) in enumerate(page.containers) if path is not None and own == path} or {article_container(page)}
+    """The blocks of the article at ``path``, one per line; those of the page's own article if nothing stands there."""
+    chosen = containers_at(page, path) if path is not None else set()
+    chosen = chosen or {article_container(page)}
     for k, (parent, _) in enumerate(page.containers):  # a parent comes before its children
         if parent in chosen:
             chosen.add(k)
@@ -76,7 +92,7 @@ def main_text(page: Page, path: str | None) -> str:
 def best_path(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for sources in batches:
         pages = (read_page(source or "") for source in sources)
-        yield pd.Series([page.containers[article_container(page)][1] if page.blocks else None for page in pages], dtype="object")
+        yield pd.Series([page.path(article_container(page)) if page.blocks else None for page in pages], dtype="object")
 
 
 @F.pandas_udf(StringType())

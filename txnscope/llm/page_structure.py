@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
+#: A quote begins a value only after "=". A tag, like a comment, that never ends takes the rest of the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*>", re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -15,7 +17,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup; all of it is left out.
 RAW = frozenset("script style title textarea iframe noscript template svg".split())
 CONTAINERS = frozenset("body main article section div td blockquote".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
+#: Elements that stand in a line of text, whether their own content is kept or not.
+INLINE = RAW | frozenset(
+    "a abbr acronym area audio b bdi bdo big button canvas cite code data del dfn em embed font i img input ins kbd label link map mark meta meter "
+    "nobr object output param picture progress q rb rp rt ruby s samp select small source span strike strong sub sup time track tt u var video wbr".split())
 #: Start tags that end an open element of the same kind first.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("html body main article section div table ul ol dl blockquote td th nav aside header footer form".split())
@@ -28,14 +33,36 @@ BOILERPLATE_NAMES = frozenset(
 
 @dataclass
 class Page:
-    """``blocks`` are (container, text, link characters); ``containers`` are (parent, path), the first being the page.
+    """``blocks`` are (container, text, link characters); ``containers`` are (parent, kind), the first being the page.
 
-    Containers that are boilerplate have no path.
+    The kind is the tag with its first class, or None for boilerplate. A parent comes before its children.
     """
 
     containers: list[tuple[int, str | None]] = field(default_factory=lambda: [(-1, "")])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
+    def tag(self, container: int) -> str:
+        return (self.containers[container][1] or "").partition(".")[0]
+
+    def path(self, container: int) -> str | None:
+        """The kinds from the page down to a container, each after a slash; None for boilerplate."""
+        kinds = []
+        while container:
+            container, kind = self.containers[container]
+            if kind is None:
+                return None
+            kinds.append(f"/{kind}")
+        return "".join(reversed(kinds))
+
+    def at_path(self, path: str) -> list[int]:
+        """The containers with a path."""
+        kinds = path.split("/")[1:]
+        depths = [0]  # how far down the path a container is, or -1 beside it
+        for parent, kind in self.containers[1:]:
+            above = depths[parent]
+            depths.append(above + 1 if 0 <= above < len(kinds) and kinds[above] == kind else -1)
+        return [k for k, depth in enumerate(depths) if depth == len(kinds)]
+
 
 def has_boilerplate_word(name: str) -> bool:
     return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", name))
@@ -82,7 +109,7 @@ def boilerplate_elements(page: Page, suspects: list[tuple[int, list[str]]], bloc
 
     for k in range(len(sizes) - 1, 0, -1):  # a parent comes before its children
         sizes[page.containers[k][0]] += sizes[k]
-    tags = [path.rpartition("/")[2].partition(".")[0] for _, path in page.containers]
+    tags = [page.tag(k) for k in range(len(sizes))]
     kept = [k for k, tag in enumerate(tags) if tag == "main"]
     if articles := [k for k, tag in enumerate(tags) if tag == "article"]:
         largest = max(articles, key=lambda k: (not plain[container_suspects[k]], sizes[k]))
@@ -107,7 +134,8 @@ def boilerplate_elements(page: Page, suspects: list[tuple[int, list[str]]], bloc
 def read_page(source: str) -> Page:
     """Split a page into blocks of running text; boilerplate, scripts and markup are left out."""
     page = Page()
-    open_: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, container, left out, suspect
+    open_: list[tuple[str, int, bool, int, bool]] = [("", 0, False, 0, False)]  # tag, container, left out, suspect, in an article
+    open_tags: Counter[str] = Counter()
     suspects: list[tuple[int, list[str]]] = [(-1, [])]
     block_suspects: list[int] = []
     container_suspects = [0]
@@ -131,8 +159,11 @@ def read_page(source: str) -> Page:
 
     def close(tags: set[str], scoped: bool) -> None:
         """End the innermost open element of ``tags``, with all inside it."""
+        if not any(open_tags[tag] for tag in tags):
+            return
         for k in range(len(open_) - 1, 0, -1):
             if open_[k][0] in tags:
+                open_tags.subtract(tag for tag, *_ in open_[k:])
                 del open_[k:]
                 return
             if scoped and open_[k][0] in SCOPES:
@@ -149,13 +180,12 @@ def read_page(source: str) -> Page:
         if found["end"]:
             close({tag}, scoped=tag in INLINE or tag in SIBLINGS)
         elif tag in RAW:
-            ending = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(source, at)
-            at = ending.end() if ending else len(source)
+            ending = re.compile(rf"</{re.escape(tag)}(?![^\s/>])", re.IGNORECASE).search(source, at)
+            at = ending.start() if ending else len(source)
         elif tag not in VOID:
             if tag in SIBLINGS or tag not in INLINE:
                 close(SIBLINGS.get(tag, {"p"}), scoped=True)
-            _, container, left_out, suspect = open_[-1]
-            in_article = any(t in ("article", "main") for t, *_ in open_)
+            _, container, left_out, suspect, in_article = open_[-1]
             # A main element inside a menu or the like means that an end tag is missing.
             left_out = tag != "main" and (left_out or tag in BOILERPLATE_TAGS or tag == "header" and not in_article)
             if not left_out and (names := suspect_names(tag, found["attributes"])):
@@ -164,15 +194,16 @@ def read_page(source: str) -> Page:
             if tag in CONTAINERS and not left_out:
                 named = CLASS.search(found["attributes"])
                 # Numbers in a class differ from page to page of one layout.
-                kind = re.sub(r"\d+", "", "".join(filter(None, named.groups())).lower().split(" ")[0]) if named else ""
-                page.containers.append((container, f"{page.containers[container][1]}/{tag}{'.' * bool(kind)}{kind}"))
+                kind = re.sub(r"[\d/]+", "", "".join(filter(None, named.groups())).lower().split(" ")[0]) if named else ""
+                page.containers.append((container, f"{tag}{'.' * bool(kind)}{kind}"))
                 container = len(page.containers) - 1
                 container_suspects.append(suspect)
-            open_.append((tag, container, left_out, suspect))
+            open_.append((tag, container, left_out, suspect, in_article or tag in ("article", "main")))
+            open_tags[tag] += 1
     add(source[at:])
     end_block()
     if len(suspects) > 1:
         dropped = boilerplate_elements(page, suspects, block_suspects, container_suspects)
         page.blocks = [block for block, s in zip(page.blocks, block_suspects, strict=True) if not dropped[s]]
-        page.containers = [(parent, None if dropped[s] else path) for (parent, path), s in zip(page.containers, container_suspects, strict=True)]
+        page.containers = [(parent, None if dropped[s] else kind) for (parent, kind), s in zip(page.containers, container_suspects, strict=True)]
     return page
