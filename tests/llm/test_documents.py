@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from txnscope.llm.exact_dedup import drop_copies, group_copies
 from txnscope.llm.quality_classifier import classify_quality, keep_good, labelled_sample, training_sample
@@ -171,10 +172,43 @@ def test_crowded_keys_link_the_same_groups(spark, distance):
                 assert root(a) == root(b)
 
 
-def test_targets_share_out_what_full_sources_leave():
-    targets = source_targets({"b": 100, "a": 10, None: 100}, [5, 2, 1], 1.5, 2.0)
-    assert targets == {"a": 20, "b": pytest.approx(295 * 2 / 3), None: pytest.approx(295 / 3)}
-    assert source_targets({"a": 0}, [5], 1.5, 2.0) == {"a": 0}
+def shared_out(sizes, weights, share, max_rate):
+    """Targets by their definition: fill up what is above its limit, share out the rest again."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[k % len(weights)] for k, name in enumerate(names)}
+    left, open_, targets = share * sum(sizes.values()), set(names), {}
+    while open_:
+        per_weight = left / sum(weight[name] for name in open_)
+        full = {name for name in open_ if weight[name] * per_weight > max_rate * sizes[name]}
+        if not full:
+            return targets | {name: weight[name] * per_weight for name in open_}
+        targets |= {name: max_rate * sizes[name] for name in full}
+        left -= sum(targets[name] for name in full)
+        open_ -= full
+    return targets
+
+
+def test_targets_share_out_what_full_sources_leave(spark):
+    rng = random.Random(3)
+    cases = [({"b": 100, "a": 10, None: 100}, 1.5), ({"a": 0}, 1.5), ({"a": 5, "b": 7}, 3.0), ({"a": 4, "b": 4, "ä": 0}, 2.0)]
+    cases += [({chr(97 + k): rng.choice([0, 1, 10, rng.randint(1, 10_000)]) for k in range(rng.randint(2, 20))}, 1.5) for _ in range(3)]
+    for sizes, share in cases:
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        found = {r.source: r.target for r in source_targets(table, (5, 2, 1), share, 2.0).collect()}
+        assert found == pytest.approx(shared_out(sizes, [5, 2, 1], share, 2.0)), sizes
+    assert shared_out(cases[0][0], [5, 2, 1], 1.5, 2.0) == {"a": 20, "b": pytest.approx(295 * 2 / 3), None: pytest.approx(295 / 3)}
+
+
+def test_each_document_is_drawn_by_its_own_id(spark):
+    docs = documents(spark, [(k, "word " * 10, "abc"[k % 3]) for k in range(6000)])
+    plan = {r.doc_id: r for r in plan_mix(docs).collect()}
+    for source, rate in ((1, 5 / 3), (2, 5 / 6)):
+        assert plan[source].target / plan[source].source_size == pytest.approx(rate)
+        for start in range(0, 6000, 1500):  # every stretch of the source gets about its share
+            copies = [plan[k].copies for k in range(start + source, start + 1500, 3)]
+            assert sum(copies) / len(copies) == pytest.approx(rate, abs=0.1)
+    backwards = docs.orderBy(F.desc("doc_id")).repartition(3)
+    assert {r.doc_id: r for r in plan_mix(backwards).collect()} == plan
 
 
 def test_mix_comes_near_its_targets(spark):

@@ -1,39 +1,46 @@
 """Mixing sources to target weights by repeating or thinning whole documents.
 
 Each source gets a target number of tokens; target over size is its repetition rate. A document is emitted
-floor(rate) times, plus once more with a probability of the rate's fraction.
+floor(rate) times, plus once more with a probability of the rate's fraction. That draw is seeded by the document's id and
+by a seed of its source: of several, the one that brings the source nearest its target.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from txnscope.llm.text import words
+from txnscope.operators.ranking import global_position, prefix_sums
+from txnscope.sources.sinks import checkpointed
 
-#: Documents whose extra copies are drawn together; larger sources are dealt into groups of about this size.
-DRAW_GROUP = 2_000
+#: Seeds tried for each source. Long documents make a single draw stray by a tenth of a small source; the best of 32
+#: strays about 25 times less.
+SEEDS = 32
+#: Up to this many sources, their rates (about 50 bytes each) are broadcast; beyond it they are joined.
+BROADCAST_SOURCES = 200_000
 
 
-def source_targets(sizes: dict[str | None, int], weights: list[float], share: float, max_rate: float) -> dict[str | None, float]:
-    """Tokens to take from each source.
+def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_rate: float) -> DataFrame:
+    """Add the tokens to take from each source, ``target``, to a table of ``source`` and ``source_size``.
 
     Sources by code point, null last, carry ``weights`` in turn and share ``share`` times all tokens. A target
     stops at ``max_rate`` times its source's size; the excess goes to the others by weight, until none is above.
     """
-    names = sorted(sizes, key=lambda name: (name is None, name or ""))
-    weight = {name: weights[k % len(weights)] for k, name in enumerate(names)}
-    left, open_, targets = share * sum(sizes.values()), set(names), {}
-    while open_:
-        per_weight = left / sum(weight[name] for name in open_)
-        full = {name for name in open_ if weight[name] * per_weight > max_rate * sizes[name]}
-        if not full:
-            return targets | {name: weight[name] * per_weight for name in open_}
-        targets |= {name: max_rate * sizes[name] for name in full}
-        left -= sum(targets[name] for name in full)
-        open_ -= full
-    return targets
+    name = [F.col("source").isNull(), F.col("source")]
+    turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("place") - 1) % len(weights) + 1).cast("int"))
+    weighed = global_position(sizes, name, "place").withColumn("weight", turn)
+    # Sources fill up in this order as the tokens per weight rise; what the full ones leave is shared by the rest.
+    filling = [F.col("source_size") / F.col("weight"), *name]
+    summed = checkpointed(prefix_sums(weighed, filling, {"sizes": F.col("source_size"), "weights": F.col("weight")}))
+    whole = summed.agg(F.sum("source_size").alias("all_sizes"), F.sum("weight").alias("all_weights"))
+    left = share * F.col("all_sizes") - max_rate * (F.col("sizes") - F.col("source_size"))
+    per_weight = left / (F.col("all_weights") - F.col("weights") + F.col("weight"))
+    levels = summed.join(F.broadcast(whole)).withColumn("per_weight", per_weight)
+    level = levels.where(F.col("weight") * F.col("per_weight") <= max_rate * F.col("source_size")).agg(F.min_by("per_weight", "weights").alias("level"))
+    # Least skips the null that stands for all sources being full.
+    target = F.least(max_rate * F.col("source_size"), F.col("weight") * F.col("level"))
+    return summed.join(F.broadcast(level)).select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -41,43 +48,50 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """Decide how often each document goes into the mix.
 
     Returns one row per input row: the id, ``source``, ``size`` (words of the text; null or blank: 0),
-    ``source_size``, ``target`` of its source and ``copies``. The extra copy is a Bernoulli draw seeded by
-    hash. Draws in a group run evenly over its documents from long to short, which keeps every document's
-    probability and brings each source close to its target. Null is a source of its own. The same rows give the
-    same copies again; an empty table gives an empty result. One row per source reaches the driver.
+    ``source_size``, ``target`` of its source and ``copies``. Null is a source of its own. Rows with one id in a source are
+    drawn alike. The same rows give the same copies again; an empty table gives an empty result.
     """
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.size(words(F.col(text_col))).cast("long").alias("size"))
-    return _with_copies(sized, weights, share, max_rate, seed).withColumnRenamed("id", id_col)
+    sized = _sized(docs, id_col, text_col, source_col)
+    return _with_copies(sized, _rates(sized, weights, share, max_rate, seed)).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies")
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options: object) -> DataFrame:
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                  weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_rate: float = 2.0, seed: int = 42) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated as ``plan_mix`` says, all columns kept."""
-    sized = docs.select(
-        F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.size(words(F.col(text_col))).cast("long").alias("size"),
-    )
-    defaults = {"weights": (5, 2, 1), "share": 1.5, "max_rate": 2.0, "seed": 42}
-    copies = _with_copies(sized, **{**defaults, **options})
-    return copies.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
-
-
-def _with_copies(sized: DataFrame, weights: tuple[float, ...], share: float, max_rate: float, seed: int) -> DataFrame:
-    spark = sized.sparkSession
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).collect()
-    targets = source_targets({r.source: r.source_size for r in totals}, list(weights), share, max_rate)
-    plan = spark.createDataFrame(
-        [(r.source, r.source_size, float(targets[r.source]), targets[r.source] / max(r.source_size, 1), -(-r.n // DRAW_GROUP)) for r in totals],
-        "of_source string, source_size long, target double, rate double, groups long")
-    rated = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
-    rated = rated.withColumn("draw_group", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("groups")))
-    place = F.row_number().over(Window.partitionBy("source", "draw_group").orderBy(F.col("size").desc(), "id"))
-    # The place times the fraction, shifted by the group's own random start, passes a whole number for
-    # exactly that fraction of the places.
-    fraction = F.col("rate") - F.floor("rate")
-    draw = F.pmod(_uniform(F.col("source"), F.col("draw_group"), F.lit(seed)) + place * fraction, F.lit(1.0))
-    copies = (F.floor("rate") + F.when(draw < fraction, 1).otherwise(0)).cast("int")
-    return rated.withColumn("copies", copies).drop("of_source", "rate", "groups", "draw_group")
-
-
-def _uniform(*seeds: Column) -> Column:
-    return F.pmod(F.xxhash64(*seeds), F.lit(1 << 30)) / float(1 << 30)
+    rates = _rates(_sized(docs, id_col, text_col, source_col), weights, share, max_rate, seed)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+    return _with_copies(rows, rates).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    size = F.size(words(F.col(text_col))).cast("long")
+    return checkpointed(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")))
+
+
+def _rates(sized: DataFrame, weights: tuple[float, ...], share: float, max_rate: float, seed: int) -> DataFrame:
+    """For each source: ``of_source``, ``source_size``, ``target``, ``rate`` and the ``seed`` of its draws."""
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_rate)
+    rate = F.col("target") / F.greatest("source_size", F.lit(1))
+    rates = checkpointed(targets.withColumnRenamed("source", "of_source").withColumn("rate", rate))
+    seeds = range(seed * SEEDS, (seed + 1) * SEEDS)
+    drawn = _join_rates(sized, rates).groupBy("source").agg(
+        *[F.sum(F.col("size") * _copies(F.lit(s))).alias(f"taken_{s}") for s in seeds], F.first("target").alias("aim"))
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{s}") - F.col("aim")).alias("off"), F.lit(s).alias("seed")) for s in seeds]))
+    chosen = drawn.select("source", nearest["seed"].alias("seed"))
+    return checkpointed(rates.join(chosen, F.col("of_source").eqNullSafe(F.col("source"))).drop("source"))
+
+
+def _join_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    few = rates.count() <= BROADCAST_SOURCES
+    return rows.join(F.broadcast(rates) if few else rates, F.col("source").eqNullSafe(F.col("of_source")))
+
+
+def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    return _join_rates(rows, rates).withColumn("copies", _copies(F.col("seed")))
+
+
+def _copies(seed: Column) -> Column:
+    """The whole part of the rate, and one more by a draw of the document."""
+    draw = F.pmod(F.xxhash64("id", seed), F.lit(1 << 30)) / float(1 << 30)
+    return (F.floor("rate") + F.when(draw < F.col("rate") - F.floor("rate"), 1).otherwise(0)).cast("int")
