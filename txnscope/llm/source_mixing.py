@@ -33,14 +33,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     # Sources fill up in this order as the tokens per weight rise; what the full ones leave is shared by the rest.
     filling = [F.col("source_size") / F.col("weight"), *name]
     summed = checkpointed(prefix_sums(weighed, filling, {"sizes": F.col("source_size"), "weights": F.col("weight")}))
-    whole = summed.agg(F.sum("source_size").alias("all_sizes"), F.sum("weight").alias("all_weights"))
-    left = share * F.col("all_sizes") - max_rate * (F.col("sizes") - F.col("source_size"))
-    per_weight = left / (F.col("all_weights") - F.col("weights") + F.col("weight"))
-    levels = summed.join(F.broadcast(whole)).withColumn("per_weight", per_weight)
-    level = levels.where(F.col("weight") * F.col("per_weight") <= max_rate * F.col("source_size")).agg(F.min_by("per_weight", "weights").alias("level"))
-    # Least skips the null that stands for all sources being full.
-    target = F.least(max_rate * F.col("source_size"), F.col("weight") * F.col("level"))
-    return summed.join(F.broadcast(level)).select("source", "source_size", target.alias("target"))
+    whole = summed.agg(F.sum("source_size").alias("size"), F.sum("weight").alias("weight")).first()
+    left = share * F.lit(whole["size"]) - max_rate * (F.col("sizes") - F.col("source_size"))
+    per_weight = left / (F.lit(whole["weight"]) - F.col("weights") + F.col("weight"))
+    open_ = summed.withColumn("per_weight", per_weight).where(F.col("weight") * F.col("per_weight") <= max_rate * F.col("source_size"))
+    level = open_.agg(F.min_by("per_weight", "weights")).first()[0]
+    # Least skips a null, which stands for all sources being full.
+    target = F.least(max_rate * F.col("source_size"), F.col("weight") * F.lit(level).cast("double"))
+    return summed.select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
