@@ -102,10 +102,12 @@ def text_at_path(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The most-voted container path of every host; ties go to the first path in order."""
-    votes = pages.select(url_host(F.col(url_col)).alias("host"), best_path(F.col(html_col)).alias("path")).where("path is not null")
+    """The most-voted container path of every host, null without votes; ties go to the first path in order."""
+    votes = pages.select(url_host(F.col(url_col)).alias("host"), best_path(F.col(html_col)).alias("path"))
     counted = votes.groupBy("host", "path").count()
-    return counted.groupBy("host").agg(F.min(F.struct(-F.col("count"), "path"))["path"].alias("path"))
+    # Pages without text don't vote. A filter on the path would read every page twice.
+    vote = F.when(F.col("path").isNotNull(), F.struct(-F.col("count"), "path"))
+    return counted.groupBy("host").agg(F.min(vote)["path"].alias("path"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
