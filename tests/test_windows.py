@@ -1,8 +1,10 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from txnscope.operators import windows
 from txnscope.operators.windows import DEFAULT_SPECS, trailing_features
 from txnscope.schema import WINDOW_FEATURES
 
@@ -82,3 +84,19 @@ def test_amounts_beyond_the_decimal_range_count(spark):
     for method in ("events", "frame"):
         found = [r.avg_amount_7d for r in trailing_features(df, method=method).orderBy("timestamp").collect()]
         assert found == [1e30, 5e29, 7.0, 5.0], method
+
+
+def test_rows_are_shuffled_once(spark, capsys):
+    df = spark.createDataFrame(make_rows(), "transaction_id string, customer_id string, timestamp timestamp, amount_usd double, device_id string, ip_address string")
+    trailing_features(df).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_batches_are_cut_between_groups(monkeypatch):
+    monkeypatch.setattr(windows, "CHUNK_ROWS", 3)
+    rows = pa.table({"k": ["a"] * 5 + ["b"] * 4 + ["c", None, None], "b": [1, 1, 1, 1, 1, 1, 1, 2, 2, 2, 3, 3], "n": range(12)})
+    for size in (1, 2, 4, 12):
+        parts = list(windows.whole_groups(iter(rows.to_batches(size)), "k", "b"))
+        assert pa.concat_tables(parts).equals(rows.combine_chunks())
+        groups = [{(r["k"], r["b"]) for r in p.to_pylist() if r["k"]} for p in parts]
+        assert sum(map(len, groups)) == len(set().union(*groups)) == 4
