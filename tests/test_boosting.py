@@ -4,6 +4,7 @@ import json
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,21 @@ def test_many_tasks_grow_the_trees_of_one(rows):
         assert sum(n["leftChild"] < 0 for n in json.loads(a)) <= 7
 
 
+def test_trees_do_not_depend_on_how_rows_are_dealt(rows):
+    uneven = rows.withColumn("w", F.col("w") / 7)
+    fitted = lambda found, **more: trees_of(boost(found, FEATURES, "is_fraud", "w", Growth(4, 0.3), 3, **more))
+    assert fitted(uneven) == fitted(uneven.orderBy("x")) == fitted(uneven.repartition(3, "y"), task_rows=0)
+
+
+def test_features_that_exclude_each_other_share_a_column():
+    bins = np.array([[1, 0, 3, 0], [0, 2, 3, 0], [0, 0, 0, 1], [1, 0, 1, 0]], dtype="u1")
+    columns, places = boosting.packed_bins(bins)
+    assert columns.shape == (4, 2)
+    for row, packed in zip(bins, columns, strict=True):
+        held = {k * boosting.BINS + value for k, value in enumerate(packed.tolist())}
+        assert [k for k, value in enumerate(row) if value and places[k, value] in held] == np.flatnonzero(row).tolist()
+
+
 def test_a_stopped_fit_goes_on_and_equals_one_that_was_not_stopped(spark, rows, monkeypatch, tmp_path):
     monkeypatch.setattr(boosting, "SAVED_ROUNDS", 4)
     fitted = lambda rounds, path: boost(rows, FEATURES, "is_fraud", "w", Growth(3, 0.2), rounds, str(tmp_path / path))
