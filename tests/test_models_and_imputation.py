@@ -1,5 +1,7 @@
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnscope.operators import models
@@ -53,3 +55,32 @@ def test_imputation_keeps_observed_values(spark, data_root):
     for c in CATEGORY_COLUMNS:
         observed = {r[0] for r in base.select(c).where(F.col(c).isNotNull()).distinct().collect()}
         assert {r[0] for r in filled.select(c).distinct().collect()} <= observed, c
+
+
+@pytest.mark.parametrize("copied_rows", [0, 10_000])
+def test_fills_follow_the_other_columns(spark, copied_rows):
+    rng, made = random.Random(3), []
+    for k in range(1500):
+        x, kind = float(rng.randint(0, 20)), rng.choice("abc")
+        made.append((f"t{k}", x, 10 * x if k % 10 else None, int(x) if k % 7 else None, kind, kind.upper() if k % 9 else None, None))
+    rows = spark.createDataFrame(made, "id string, x double, tenfold double, whole long, kind string, upper string, empty double")
+    filled = impute(rows, ["x", "tenfold", "whole", "empty"], ["kind", "upper"], ("whole",), key="id", copied_rows=copied_rows)
+    assert filled.dtypes == rows.dtypes
+    found = {r["id"]: r for r in filled.collect()}
+    assert len(found) == 1500
+    off = {"tenfold": [], "whole": [], "upper": []}
+    for name, x, tenfold, whole, kind, upper, _ in made:
+        r = found[name]
+        assert (r["x"], r["kind"], r["empty"]) == (x, kind, None)
+        for column, was in (("tenfold", tenfold), ("whole", whole), ("upper", upper)):
+            if was is not None:
+                assert r[column] == was
+        if tenfold is None:
+            assert 0 <= r["tenfold"] <= 200
+            off["tenfold"].append(abs(r["tenfold"] - 10 * x))
+        if whole is None:
+            off["whole"].append(abs(r["whole"] - x))
+        if upper is None:
+            off["upper"].append(r["upper"] != kind.upper())
+    # Fills that ignored the other columns would be off by 50, 5 and two thirds.
+    assert [sum(v) / len(v) < most for v, most in zip(off.values(), (15, 1.5, 0.05), strict=True)] == [True] * 3, {c: sum(v) / len(v) for c, v in off.items()}
